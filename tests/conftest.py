@@ -19,7 +19,8 @@ def data_root() -> str:
 
 @pytest.fixture(scope="session")
 def spark():
-    session = build_session("local[4]", "torquelens-tests", shuffle_partitions=8)
+    session = build_session("local[4]", "torquelens-tests", shuffle_partitions=8,
+                            extra={"spark.driver.memory": "4g"})
     if not session.sparkContext.getCheckpointDir():
         session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="torquelens-ckpt-"))
     yield session

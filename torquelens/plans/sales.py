@@ -30,6 +30,7 @@ from pyspark.sql import functions as F
 from torquelens.functions.scoring import (FEEDBACK_LABELS, days_between, feedback_rating,
                                           pct_change, pct_half_up)
 from torquelens.operators.versions import latest_per_key
+from torquelens.session import materialize
 from torquelens.sources.tables import SalesTables
 
 MONEY_SUM = "decimal(38,2)"
@@ -544,12 +545,21 @@ FROM cur JOIN buyers b USING (customer_id) JOIN vehicles v USING (product_id)
 
 
 def _label_codes(df: DataFrame, cols: tuple[str, ...]) -> DataFrame:
-    """Replace each text column by its code: rank among its sorted distinct values, from 0."""
+    """Replace each text column by its code: rank among its sorted distinct values, from 0.
+
+    All columns' distinct values come from one pass over ``df``; the code table
+    holds only distinct values, so it stays small next to the rows it codes.
+    """
+    values = (df.select(F.inline(F.array(*[
+                  F.struct(F.lit(c).alias("column"), F.col(c).alias("value")) for c in cols])))
+                .where(F.col("value").isNotNull()).distinct())
+    codes = materialize(values.withColumn(
+        "code", F.dense_rank().over(Window.partitionBy("column").orderBy("value")) - 1))
     out = df
     for c in cols:
-        codes = (df.select(c).where(F.col(c).isNotNull()).distinct()
-                   .withColumn(f"__code_{c}", (F.dense_rank().over(Window.orderBy(c)) - 1)))
-        out = out.join(codes, c, "left").drop(c).withColumnRenamed(f"__code_{c}", c)
+        one = codes.where(F.col("column") == c).select(F.col("value").alias(c),
+                                                        F.col("code").alias(f"__code_{c}"))
+        out = out.join(one, c, "left").drop(c).withColumnRenamed(f"__code_{c}", c)
     return out
 
 
@@ -566,9 +576,9 @@ def order_feature_correlation(t: SalesTables, fixed: bool = False) -> DataFrame:
     its number of copies, plus its product's rating sums, so the repeated rows
     are never built. ``fixed=True`` correlates each order once.
     """
-    from torquelens.operators.stats import pearson_matrix, replicated_pearson_matrix
+    from torquelens.operators.stats import pearson_matrix
 
-    base = _label_codes(_order_attributes(t), TEXT_FEATURES)
+    base = _label_codes(materialize(_order_attributes(t)), TEXT_FEATURES)
     if fixed:
         return pearson_matrix(base.withColumnRenamed("own_rating", "rating"), CORRELATED_COLUMNS)
     shift = 3.0  # centre of the 1..5 scale; keeps the rating sums well conditioned
@@ -580,8 +590,8 @@ def order_feature_correlation(t: SalesTables, fixed: bool = False) -> DataFrame:
         F.max(F.col("rating") - shift).alias("r_max")))
     rows = (base.join(bags, "product_id", "left").fillna(0, ["r_count"])
                 .withColumn("copies", F.greatest(F.col("r_count"), F.lit(1))))
-    return replicated_pearson_matrix(rows, CORRELATED_COLUMNS, "copies", bag="rating",
-                                     bag_stats=("r_count", "r_sum", "r_sq", "r_min", "r_max"))
+    return pearson_matrix(rows, CORRELATED_COLUMNS, "copies", bag="rating",
+                          bag_stats=("r_count", "r_sum", "r_sq", "r_min", "r_max"))
 
 
 def order_feature_correlation_fixed(t: SalesTables) -> DataFrame:
@@ -955,3 +965,27 @@ maker_consistency_job = _from_dir(maker_consistency)
 maker_consistency_fixed_job = _from_dir(maker_consistency_fixed)
 approx_customers_by_maker_job = _from_dir(approx_customers_by_maker)
 approx_order_price_quantiles_job = _from_dir(approx_order_price_quantiles)
+
+
+def _correlation_sql(extract_sql: str) -> str:
+    """DuckDB statement: label-code an extract's text columns and correlate all pairs."""
+    codes = ",\n  ".join(
+        f"CASE WHEN {c} IS NOT NULL THEN dense_rank() OVER (PARTITION BY {c} IS NULL ORDER BY {c}) - 1 "
+        f"END AS {c}" for c in TEXT_FEATURES)
+    numeric = ", ".join(NUMERIC_FEATURES)
+    cols = CORRELATED_COLUMNS
+    corr = ",\n  ".join(f"corr({b}::DOUBLE, {a}::DOUBLE) AS \"{a}|{b}\"" for a in cols for b in cols)
+    return f"""
+WITH e AS ({extract_sql}),
+coded AS (SELECT {numeric},
+  {codes} FROM e),
+wide AS (SELECT
+  {corr} FROM coded),
+long AS (UNPIVOT wide ON COLUMNS(*) INTO NAME pair VALUE corr)
+SELECT split_part(pair, '|', 1) AS col_a, split_part(pair, '|', 2) AS col_b,
+  CASE WHEN isnan(corr) THEN NULL ELSE corr END AS corr FROM long
+"""
+
+
+ORDER_FEATURE_CORRELATION_SQL = _correlation_sql(ORDER_FEATURES_SQL)
+ORDER_FEATURE_CORRELATION_FIXED_SQL = _correlation_sql(ORDER_FEATURES_FIXED_SQL)

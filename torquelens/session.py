@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job here expects: adaptive execution (skew joins, partition
 # coalescing), UTC session time, Arrow for the few pandas boundaries, and ANSI
@@ -38,16 +38,28 @@ def checkpoint_dir(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder, as the session names it.
 
     Jobs that cut lineage or keep restartable state write below this folder,
-    which on a cluster is shared storage visible to every executor.
+    which on a cluster is shared storage visible to every executor. When the
+    session names none, a ``_checkpoints`` folder inside the session's
+    warehouse location is registered and used.
     """
-    directory = spark.sparkContext.getCheckpointDir()
+    sc = spark.sparkContext
+    directory = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if not directory:
-        directory = spark.conf.get("spark.checkpoint.dir", None)
-    if not directory:
-        raise RuntimeError(
-            "no checkpoint folder: set spark.checkpoint.dir or call "
-            "SparkContext.setCheckpointDir before running this job")
-    return directory.rstrip("/")
+        warehouse = spark.conf.get("spark.sql.warehouse.dir")
+        directory = f"{warehouse.rstrip('/')}/_checkpoints"
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(directory)
+    return (sc.getCheckpointDir() or directory).rstrip("/")
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Write ``df`` once to the shared checkpoint folder and read it back.
+
+    Used where a costly intermediate feeds several passes: it cuts lineage,
+    so a lost executor re-reads the written files instead of recomputing.
+    """
+    checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
 
 
 def scratch_path(spark: SparkSession, name: str) -> str:
