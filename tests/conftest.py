@@ -17,6 +17,12 @@ def data_root() -> str:
     return root
 
 
+_HERE = os.path.dirname(os.path.abspath(__file__))
+# Python workers must import test helpers (made-up model backends) and the package.
+os.environ["PYTHONPATH"] = os.pathsep.join(
+    [_HERE, os.path.dirname(_HERE)] + [p for p in os.environ.get("PYTHONPATH", "").split(os.pathsep) if p])
+
+
 @pytest.fixture(scope="session")
 def spark():
     session = build_session("local[4]", "torquelens-tests", shuffle_partitions=8,

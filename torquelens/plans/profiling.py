@@ -16,6 +16,7 @@ from pyspark.sql import types as T
 
 from torquelens.functions.text import nan_to_null, strip_ws, to_number
 from torquelens.operators.stats import pearson_matrix
+from torquelens.session import ship_package
 from torquelens.sources.tables import load_table
 
 SPEC_COLUMNS = ("mpg", "cyl", "disp", "hp", "wt", "acc", "yr", "origin")
@@ -356,6 +357,7 @@ def density_curve(df: DataFrame, cols, points: int = 100) -> DataFrame:
         if frames:
             yield pd.concat(frames, ignore_index=True)
 
+    ship_package(df.sparkSession)
     sums = (df.select(*params).mapInPandas(partial, DENSITY_SCHEMA)
               .groupBy("column_name", "grid_index").agg(F.sum("sum").alias("sum")))
     consts = df.sparkSession.createDataFrame(
