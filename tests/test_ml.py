@@ -81,3 +81,74 @@ def test_pca_matches_numpy(spark, sf_dir):
     ordered = np.array([r.features for r in std.where("split = 'train'").orderBy("row_id").collect()])
     scores = (ordered - train.mean(axis=0)) @ load[:sel["range"].components].T
     assert np.allclose([r.scores for r in proj], scores)
+
+
+def _majority_share(df):
+    train = df.where(F.col("split") == "train")
+    n = train.count()
+    return train.groupBy("class").count().agg(F.max("count")).first()[0] / n
+
+
+@pytest.fixture(scope="module")
+def standardized(spark, tiny_dir):
+    return shape_standardized(load_table(spark, tiny_dir, "vehicle_shapes")).cache()
+
+
+@pytest.mark.parametrize("fit", [vh.shape_svm_linear, vh.shape_svm_rbf])
+def test_svm_predicts_every_test_row(standardized, fit):
+    out = fit(standardized)
+    test_ids = {r[0] for r in standardized.where("split = 'test'").select("row_id").collect()}
+    rows = out.collect()
+    assert {r["row_id"] for r in rows} == test_ids and len(rows) == len(test_ids)
+    seen = {r[0] for r in standardized.where("split = 'train'").select("class").distinct().collect()}
+    assert {r["prediction"] for r in rows} <= seen
+    acc = np.mean([r["class"] == r["prediction"] for r in rows])
+    assert acc >= _majority_share(standardized) - 1e-9
+
+
+def test_ls_svm_matches_numpy_solution(spark, standardized):
+    from torquelens.operators import classifiers as clf
+    train = standardized.where("split = 'train'")
+    model = clf.ls_svm_fit(train, "class", "linear", 1.0, vh.SHAPE_DIMS)
+    rows = train.select("features", "class").collect()
+    x = np.hstack([np.array([r[0] for r in rows]), np.ones((len(rows), 1))])
+    classes = sorted({r[1] for r in rows})
+    y = np.array([[1.0 if r[1] == c else -1.0 for c in classes] for r in rows])
+    reg = np.eye(x.shape[1])
+    reg[-1, -1] = 0.0
+    w = np.linalg.solve(x.T @ x + reg, x.T @ y)
+    assert np.allclose(model.weights, w, atol=1e-8)
+    got = {r["row_id"]: r["prediction"] for r in model.predict(train).collect()}
+    ids = [r[0] for r in train.select("row_id").collect()]
+    want = dict(zip(ids, [classes[i] for i in np.argmax(x @ w, axis=1)]))
+    assert got == want
+
+
+def test_grid_search_reports_every_setting_once(standardized):
+    from torquelens.operators import classifiers as clf
+    rows = vh.shape_svm_grid_search(standardized).collect()
+    assert [(r["kernel"], r["c"], r["gamma"]) for r in rows] == \
+        [(k, c, g) for k, c, g in clf.GRID]
+    assert sum(r["is_best"] for r in rows) == 1
+    best = max(r["mean_accuracy"] for r in rows)
+    first = next(r for r in rows if r["mean_accuracy"] == best)
+    assert first["is_best"]
+    assert all(0.0 <= r["mean_accuracy"] <= 1.0 for r in rows)
+
+
+def test_stratified_folds_keep_class_proportions(spark):
+    from torquelens.operators import classifiers as clf
+    df = spark.createDataFrame([(i, "a" if i % 3 else "b") for i in range(60)], "id long, cls string")
+    rows = clf.stratified_folds(df, "id", "cls", 5).groupBy("fold", "cls").count().collect()
+    counts = {(r["fold"], r["cls"]): r["count"] for r in rows}
+    assert all(counts[(f, "a")] == 8 and counts[(f, "b")] == 4 for f in range(5))
+
+
+def test_svm_comparison_writes_results_and_lift(spark, standardized, work_dir):
+    out = vh.vehicle_svm_comparison(standardized, work_dir).collect()
+    assert sorted(r["model"] for r in out) == ["svm_base", "svm_pca", "svm_tuned"]
+    for r in out:
+        assert all(0.0 <= r[c] <= 1.0 for c in r.asDict() if c != "model")
+        assert r["train_accuracy"] > _majority_share(standardized) - 0.05
+    lift = spark.read.parquet(f"{work_dir}/lift").collect()
+    assert lift
