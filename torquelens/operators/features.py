@@ -65,6 +65,26 @@ def stratified_split(df: DataFrame, key: str, label: str, test: float = 0.3, see
                 .drop("__h", "__b", "__before", "__nb", "__k"))
 
 
+def class_rank(df: DataFrame, key: str, label: str, seed: int = 42, out: str = "rank",
+               buckets_bits: int = 16) -> DataFrame:
+    """Add ``out``: each row's 0-based position within its class in (key hash, key) order.
+
+    As in ``stratified_split``, rows are counted per class and hash bucket; a
+    running count over that small table gives each bucket's offset, and rows
+    are ranked only within their (class, bucket). No class is sorted in one
+    task, however large it is.
+    """
+    shift = 32 - buckets_bits
+    rows = df.withColumn("__h", key_hash(key, seed)).withColumn("__b", F.shiftright(F.col("__h"), shift))
+    per_bucket = rows.groupBy(label, "__b").agg(F.count(F.lit(1)).alias("__nb"))
+    w = Window.partitionBy(label).orderBy("__b").rowsBetween(Window.unboundedPreceding, -1)
+    per_bucket = per_bucket.withColumn("__before", F.coalesce(F.sum("__nb").over(w), F.lit(0)))
+    inner = Window.partitionBy(label, "__b").orderBy("__h", key)
+    return (rows.join(F.broadcast(per_bucket.select(label, "__b", "__before")), [label, "__b"])
+                .withColumn(out, (F.col("__before") + F.row_number().over(inner) - 1).cast("long"))
+                .drop("__h", "__b", "__before"))
+
+
 def validation_split(df: DataFrame, key: str, split: str = "split", fraction: float = 0.25,
                      train_value: str = "train", val_value: str = "val") -> DataFrame:
     """Turn the last ``fraction`` of the training rows, ordered by ``key``, into validation rows.
