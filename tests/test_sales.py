@@ -98,3 +98,14 @@ def test_matrix_is_zero_filled(tables):
     m = sales.preferred_maker_matrix(tables)
     rows = m.collect()
     assert rows and all(v is not None for r in rows for v in r)
+
+
+def test_report_run_writes_every_report(spark, tiny_dir, work_dir):
+    t = SalesTables.load(spark, tiny_dir)
+    out = {r["report"]: r for r in sales.write_reports(t, work_dir).collect()}
+    assert set(out) == set(sales.REPORTS)
+    for name in ("customers_by_state", "revenue_qoq", "business_totals"):
+        written = spark.read.parquet(out[name]["path"])
+        direct = sales.REPORTS[name](t)
+        assert written.count() == out[name]["rows"] == direct.count()
+        assert written.exceptAll(direct).count() == 0 and direct.exceptAll(written).count() == 0

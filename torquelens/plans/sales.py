@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 from torquelens.functions.scoring import (FEEDBACK_LABELS, days_between, feedback_rating,
                                           pct_change, pct_half_up)
 from torquelens.operators.versions import latest_per_key
-from torquelens.session import materialize
+from torquelens.session import materialize, scratch_path
 from torquelens.sources.tables import SalesTables
 
 MONEY_SUM = "decimal(38,2)"
@@ -989,3 +989,42 @@ SELECT split_part(pair, '|', 1) AS col_a, split_part(pair, '|', 2) AS col_b,
 
 ORDER_FEATURE_CORRELATION_SQL = _correlation_sql(ORDER_FEATURES_SQL)
 ORDER_FEATURE_CORRELATION_FIXED_SQL = _correlation_sql(ORDER_FEATURES_FIXED_SQL)
+
+
+# --------------------------------------------------------------------------- report run
+
+REPORTS = {f.__name__: f for f in (
+    customers_by_state, top_state_customer_share, rating_by_quarter, feedback_mix,
+    feedback_mix_cumulative, top_makers_by_orders, top_makers_by_customers,
+    preferred_maker_by_state, preferred_maker_rows, preferred_maker_matrix, orders_by_quarter,
+    revenue_qoq, revenue_order_trend, discount_by_card_type, ship_time_by_quarter,
+    revenue_by_state, top_state_revenue_share, order_features, order_features_fixed,
+    order_feature_correlation, order_feature_correlation_fixed, quarterly_overview,
+    quarterly_overview_fixed, business_totals, business_totals_fixed, maker_consistency,
+    maker_consistency_fixed, approx_customers_by_maker, approx_order_price_quantiles)}
+
+
+def write_reports(t: SalesTables, out_dir: str, reports=None) -> DataFrame:
+    """Write each sales report to ``out_dir/<report>`` as Parquet; return what was written.
+
+    The version-picking shuffle over the raw feed runs once: current orders
+    are written to ``out_dir/_current_orders`` and every report reads them
+    (picking current versions again is a no-op on one row per order, and the
+    distinct counts are unchanged by repeats). A rerun overwrites each folder,
+    so a failed run can simply be started again. Returns one row per report:
+    its name, folder and row count (read from the written files).
+    """
+    spark = t.orders.sparkSession
+    names = list(reports or REPORTS)
+    current_orders(t.orders).write.mode("overwrite").parquet(f"{out_dir}/_current_orders")
+    cur = SalesTables(spark.read.parquet(f"{out_dir}/_current_orders"), t.buyers, t.vehicles)
+    written = []
+    for name in names:
+        path = f"{out_dir}/{name}"
+        REPORTS[name](cur).write.mode("overwrite").parquet(path)
+        written.append((name, path, spark.read.parquet(path).count()))
+    return spark.createDataFrame(written, "report string, path string, rows long")
+
+
+def sales_reports_run_job(spark, base_dir):
+    return write_reports(SalesTables.load(spark, base_dir), scratch_path(spark, "sales_reports"))
