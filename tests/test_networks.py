@@ -121,3 +121,18 @@ def test_digit_network_scores_test_images(spark, sf_dir, work_dir):
     assert np.mean([r["prediction"] == r["label"] for r in out]) > 0.5
     assert spark.read.parquet(f"{work_dir}/confusion").count() > 0
     assert spark.read.parquet(f"{work_dir}/report").count() > 0
+
+
+def test_network_comparison_reports_every_network_and_split(spark, tiny_dir, work_dir):
+    signals = load_table(spark, tiny_dir, "signals")
+    out = nw.signal_mlp_comparison(signals, work_dir).collect()
+    keys = sorted((r["network"], r["split"]) for r in out)
+    assert keys == sorted((n, s) for n in ("mlp_small", "mlp_wide", "mlp_wide_smote")
+                          for s in ("train", "val", "test"))
+    for r in out:
+        assert all(0.0 <= r[m] <= 1.0 for m in ("accuracy", "precision", "recall", "f1"))
+    for name in ("mlp_small", "mlp_wide", "mlp_wide_smote"):
+        history = spark.read.parquet(f"{work_dir}/{name}/history")
+        assert history.where("is_kept").count() == 1
+        assert spark.read.parquet(f"{work_dir}/{name}/confusion").count() > 0
+        assert spark.read.parquet(f"{work_dir}/{name}/report").count() > 0
