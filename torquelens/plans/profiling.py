@@ -193,7 +193,9 @@ def pair_density(df: DataFrame, cols, by: str, bins: int = 10) -> DataFrame:
 
 
 def car_specs_pair_density_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    return pair_density(coerced_specs(load_table(spark, base_dir, "car_specs")),
+    # origin is a whole-number code: keep it integral as the grouping key.
+    specs = coerced_specs(load_table(spark, base_dir, "car_specs"))
+    return pair_density(specs.withColumn("origin", F.col("origin").cast("int")),
                         BOX_COLUMNS, "origin")
 
 
