@@ -136,3 +136,17 @@ def test_network_comparison_reports_every_network_and_split(spark, tiny_dir, wor
         assert history.where("is_kept").count() == 1
         assert spark.read.parquet(f"{work_dir}/{name}/confusion").count() > 0
         assert spark.read.parquet(f"{work_dir}/{name}/report").count() > 0
+
+
+def test_digit_network_scores_badly_shaped_test_images(spark, tiny_dir, work_dir):
+    images = load_table(spark, tiny_dir, "digit_images")
+    # Made-up damage for the test: one test image loses a pixel row, another a pixel value.
+    test_ids = [r[0] for r in images.where("split = 'test'").orderBy("image_id").limit(2).collect()]
+    damaged = images.withColumn("pixels", F.when(
+        F.col("image_id") == test_ids[0], F.slice("pixels", 1, 31)).when(
+        F.col("image_id") == test_ids[1], F.transform("pixels", lambda r, i: F.when(
+            i == 0, F.array_insert(F.slice(r, 2, 31), 1, F.lit(None).cast("float"))).otherwise(r)))
+        .otherwise(F.col("pixels")))
+    out = nw.digit_mlp(damaged, work_dir).collect()
+    assert len(out) == images.where("split = 'test'").count()
+    assert all(abs(sum(r["probabilities"]) - 1.0) < 1e-6 for r in out)
