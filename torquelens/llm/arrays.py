@@ -76,15 +76,15 @@ def _powers(n: int) -> tuple[np.ndarray, np.ndarray]:
 _POWERS: list[tuple[np.ndarray, np.ndarray]] = []
 
 
-def word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Hash every word of the texts in ``data``: (hash, text index, end position of the word).
+def word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Hash every word of the texts in ``data``: (hash, text index, start, end).
 
     Words are maximal runs of bytes other than space and the control characters
     9 to 13, with A-Z in lower case; they never cross texts. The hash of a word
     depends on its bytes alone.
     """
     if len(data) == 0:
-        return np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64)
+        return np.zeros(0, np.uint64), *[np.zeros(0, np.int64)] * 3
     if not _POWERS or len(_POWERS[0][0]) < len(data):
         _POWERS[:] = [_powers(max(len(data), PIECE_BYTES))]
     up, down = _POWERS[0]
@@ -95,7 +95,7 @@ def word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.n
     begins[first] = word[first]
     starts = np.flatnonzero(begins)
     if len(starts) == 0:
-        return np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64)
+        return np.zeros(0, np.uint64), *[np.zeros(0, np.int64)] * 3
     codes = _BYTE_CODES[_FOLD[data]] * up[:len(data)]
     codes[~word] = 0
     hashes = mix(np.add.reduceat(codes, starts) * down[starts])
@@ -103,4 +103,4 @@ def word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.n
     goes_on = word & ~begins
     stops = word.copy()
     stops[:-1] &= ~goes_on[1:]
-    return hashes, texts, np.flatnonzero(stops) + 1
+    return hashes, texts, starts, np.flatnonzero(stops) + 1

@@ -1,5 +1,221 @@
-"""Language-model scores of documents."""
+"""Language-model scores: hashed maximum entropy over word classes, with counts inside each class."""
 
+from __future__ import annotations
 
-def document_scores(documents):
-    raise NotImplementedError
+from collections.abc import Iterator
+
+import numpy as np
+import pandas as pd
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from torquelens.llm.arrays import mix, pieces, text_buffers, word_hashes
+from torquelens.llm.language import held_out
+from torquelens.llm.storage import stored
+from torquelens.session import ship_package
+
+CLASSES = 64
+FEATURES = 1 << 14
+SMOOTHING = 0.1
+FREQUENT_WORDS = 1 << 18
+FIT_DOCUMENTS = 20_000
+FIT_TASKS = 16
+FIT_ROUNDS = 2
+_BATCH = 8192
+_END = np.uint64(0x5851F42D4C957F2D)
+_STEP = np.uint64(0x9E3779B97F4A7C15)
+
+
+def tokens(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(word hash, class, text index) of each text's words and its end, in order.
+
+    The end has class 0 to itself; a word's class is a hash of its last two bytes.
+    """
+    hashes, texts, starts, ends = word_hashes(data, offsets)
+    n = len(offsets) - 1
+    last = data[ends - 1].astype(np.uint64) | np.uint64(32)
+    before = np.where(ends - starts > 1, data[ends - 2] | 32, 0).astype(np.uint64)
+    kind = 1 + (mix(last * np.uint64(256) + before + _STEP) % np.uint64(CLASSES - 1)).astype(np.int64)
+    at = np.arange(len(hashes)) + texts
+    word, cls = np.full(len(hashes) + n, _END), np.zeros(len(hashes) + n, np.int64)
+    word[at], cls[at] = hashes, kind
+    return word, cls, np.repeat(np.arange(n), np.bincount(texts, minlength=n) + 1)
+
+
+def features(word: np.ndarray, cls: np.ndarray, text: np.ndarray) -> np.ndarray:
+    """Hashed context of each token: the word before, the word before that (skipping
+    one), the classes of both, and the classes two to four places back."""
+    def back(x: np.ndarray, k: int) -> np.ndarray:
+        out = np.zeros(len(x), np.uint64)
+        out[k:] = np.where(text[k:] == text[:-k], x[:-k].astype(np.uint64) + np.uint64(1), 0) if len(x) > k else out[k:]
+        return out
+
+    one, two, three, four = (back(cls, k) for k in range(1, 5))
+    base = np.uint64(CLASSES + 1)
+    keys = (back(word, 1), back(word, 2), one * base + two, (two * base + three) * base + four)
+    return np.stack([(mix(k * _STEP + np.uint64(i + 1)) >> np.uint64(50)).astype(np.int64) for i, k in enumerate(keys)])
+
+
+def _log_softmax(weights: np.ndarray, context: np.ndarray) -> np.ndarray:
+    logits = weights[context[0]]
+    for row in context[1:]:
+        logits = logits + weights[row]
+    logits -= logits.max(axis=1, keepdims=True)
+    return logits - np.log(np.exp(logits).sum(axis=1, keepdims=True))
+
+
+def _texts(batches: Iterator[pa.RecordBatch], column: int, limit: int = 1_000_000):
+    for batch in batches:
+        data, offsets = text_buffers(batch.column(column))
+        for lo, hi in pieces(offsets, limit):
+            yield batch, lo, hi, tokens(data[offsets[lo]:offsets[hi]], offsets[lo:hi + 1] - offsets[lo])
+
+
+def word_counts(texts: DataFrame) -> DataFrame:
+    """Count every token of all texts: (word, class, n); tasks add up before the shuffle."""
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: list[tuple[np.ndarray, ...]] = []
+        size = 0
+
+        def merged() -> tuple[np.ndarray, ...]:
+            word, cls, n = (np.concatenate(x) for x in zip(*held))
+            order = np.argsort(word)
+            first = np.flatnonzero(np.concatenate([[True], word[order][1:] != word[order][:-1]]))
+            return word[order][first], cls[order][first], np.add.reduceat(n[order], first)
+
+        def out() -> pa.RecordBatch:
+            word, cls, n = held[0]
+            return pa.RecordBatch.from_arrays([pa.array(word.view(np.int64)), pa.array(cls.astype(np.int32)), pa.array(n)],
+                                              ["word", "class", "n"])
+
+        for *_, (word, cls, _text) in _texts(batches, 0):
+            held.append((word, cls, np.ones(len(word), np.int64)))
+            size += len(word)
+            if size > 3_000_000:
+                held = [merged()]
+                size = len(held[0][0])
+                if size > 1_500_000:
+                    yield out()
+                    held, size = [], 0
+        if held:
+            held = [merged()]
+            yield out()
+
+    return texts.mapInArrow(count, "word long, class int, n long").groupBy("word", "class").agg(F.sum("n").alias("n"))
+
+
+def fit_classes(texts: DataFrame, rounds: int = FIT_ROUNDS, rate: float = 0.2) -> np.ndarray:
+    """Weights of P(class | context), by distributed gradient updates.
+
+    In each round, tasks start from the shared weights, go through their texts
+    in small batches (AdaGrad), and Spark averages their weights block by block.
+    """
+    spark = texts.sparkSession
+    weights, block = np.zeros((FEATURES, CLASSES), np.float32), 256
+    for _ in range(rounds):
+        shared = spark.sparkContext.broadcast(weights)
+
+        def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            own, power, seen = shared.value.copy(), np.full((FEATURES, 1), 1e-2, np.float32), 0
+            for *_, (word, cls, text) in _texts(batches, 0):
+                context = features(word, cls, text)
+                for at in range(0, len(cls), _BATCH):
+                    some, target = context[:, at:at + _BATCH], cls[at:at + _BATCH]
+                    slope = np.exp(_log_softmax(own, some))
+                    slope[np.arange(len(target)), target] -= 1
+                    for row in some:
+                        order = np.argsort(row, kind="stable")
+                        first = np.flatnonzero(np.concatenate([[True], np.diff(row[order]) > 0]))
+                        used, total = row[order][first], np.add.reduceat(slope[order], first, axis=0)
+                        power[used] += (total ** 2).mean(axis=1, keepdims=True)
+                        own[used] -= rate * total / np.sqrt(power[used] * CLASSES)
+                seen += len(cls)
+            if seen:
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(range(0, FEATURES, block), pa.int32()), pa.array([seen] * (FEATURES // block), pa.int64()),
+                     pa.array([own[i:i + block].tobytes() for i in range(0, FEATURES, block)])], ["row", "seen", "weights"])
+
+        def average(group: pd.DataFrame) -> pd.DataFrame:
+            parts = np.stack([np.frombuffer(w, np.float32) for w in group["weights"]])
+            mean = np.average(parts, axis=0, weights=group["seen"]).astype(np.float32)
+            return pd.DataFrame({"row": group["row"].iloc[:1], "weights": [mean.tobytes()]})
+
+        found = (texts.mapInArrow(learn, "row int, seen long, weights binary").groupBy("row")
+                 .applyInPandas(average, "row int, weights binary").collect())
+        weights = weights.copy()
+        for row in found:
+            weights[row["row"]:row["row"] + block] = np.frombuffer(row["weights"], np.float32).reshape(-1, CLASSES)
+        shared.unpersist()
+    return weights
+
+
+def score_texts(documents: DataFrame, is_test: Column, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
+    """Base-10 log-probability of every whole text, learned from the rows that ``is_test`` leaves.
+
+    Returns doc_id, held_out, n_tokens, n_known (tokens seen in training),
+    train_tokens, base_score (smoothed word frequencies) and score (the model):
+    P(token) = P(class | context) x P(token | class). The class follows from a
+    maximum-entropy model on hashed n-gram and skip features, fitted on a sample
+    of about ``FIT_DOCUMENTS`` training texts; counts within a class cover all
+    training texts. Null and empty texts hold just their end token.
+
+    Counts of the ``FREQUENT_WORDS`` most frequent words go to every task; those
+    of all others are joined by word, so no vocabulary has to fit one machine.
+    """
+    spark = documents.sparkSession
+    ship_package(spark)
+    rows = documents.select(F.col(doc_id).alias("doc_id"), F.coalesce(is_test, F.lit(False)).alias("held_out"),
+                            F.col(text).alias("text"))
+    training = rows.where(~F.col("held_out"))
+    counts = stored(word_counts(training.select("text")), "word-counts")
+    by_class = counts.groupBy("class").agg(F.sum("n").alias("n"), F.count(F.lit(1)).alias("v")).toPandas()
+    total, distinct = int(by_class["n"].sum()), int(by_class["v"].sum())
+    inside = np.full(CLASSES, np.log10(SMOOTHING))
+    inside[by_class["class"].to_numpy(int)] = np.log10(
+        by_class["n"].to_numpy(float) + SMOOTHING * (by_class["v"].to_numpy(float) + 1))
+    frequent = counts.orderBy(F.desc("n"), "word").limit(FREQUENT_WORDS).select("word", "n").toPandas().sort_values("word")
+    texts = int(counts.where(F.col("word") == int(_END.astype(np.int64))).agg(F.sum("n")).first()[0] or 0)
+    share = min(1.0, FIT_DOCUMENTS / max(texts, 1))
+    sample = stored(training.where(F.pmod(F.xxhash64("text"), F.lit(1 << 30)) < int(share * (1 << 30)))
+                    .select("text").repartition(FIT_TASKS), "fit-sample")
+    weights = fit_classes(sample)
+    shared = spark.sparkContext.broadcast((weights, inside, frequent["word"].to_numpy(), frequent["n"].to_numpy()))
+
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        own, norm, known, known_n = shared.value
+        for batch, lo, hi, (word, cls, text_) in _texts(batches, 2):
+            context = features(word, cls, text_)
+            chosen = np.concatenate([np.take_along_axis(_log_softmax(own, context[:, i:i + _BATCH]), cls[i:i + _BATCH, None], 1)[:, 0]
+                                     for i in range(0, len(cls), _BATCH)]).astype(float) / np.log(10)
+            signed = word.view(np.int64)
+            at = np.minimum(np.searchsorted(known, signed), max(len(known) - 1, 0))
+            found = known[at] == signed if len(known) else np.zeros(len(signed), bool)
+            seen = np.where(found, np.log10(known_n[at] + SMOOTHING) if len(known) else 0.0, 0.0)
+            total_of = lambda x: np.bincount(text_, x, minlength=hi - lo)
+            rare = np.flatnonzero(~found)
+            ends = np.concatenate([[0], np.cumsum(np.bincount(text_[rare], minlength=hi - lo))]).astype(np.int32)
+            yield pa.RecordBatch.from_arrays(
+                [*(c.slice(lo, hi - lo) for c in batch.columns[:2]), pa.array(np.bincount(text_, minlength=hi - lo)),
+                 pa.array(total_of(found).astype(np.int64)), pa.array(total_of(seen)), pa.array(total_of(chosen - norm[cls])),
+                 pa.ListArray.from_arrays(pa.array(ends), pa.array(signed[rare]))],
+                ["doc_id", "held_out", "n_tokens", "known", "seen", "classes", "rare"])
+
+    kind = documents.schema[doc_id].dataType.simpleString()
+    scored = stored(rows.mapInArrow(score, f"doc_id {kind}, held_out boolean, n_tokens long, known long, seen double, "
+                                           "classes double, rare array<long>")
+                    .withColumn("row", F.monotonically_increasing_id()), "text-scores")
+    rare = (scored.select("row", F.explode("rare").alias("word")).join(counts.select("word", "n"), "word", "left")
+            .groupBy("row").agg(F.count("n").alias("rare_known"),
+                                F.sum(F.log10(F.coalesce("n", F.lit(0)) + SMOOTHING)).alias("rare_seen")))
+    seen = F.col("seen") + F.coalesce("rare_seen", F.lit(0.0))
+    flat = float(np.log10(total + SMOOTHING * (distinct + 1)))
+    return scored.drop("rare").join(rare, "row", "left").select(
+        "doc_id", "held_out", "n_tokens", (F.col("known") + F.coalesce("rare_known", F.lit(0))).alias("n_known"),
+        F.lit(total).cast("long").alias("train_tokens"), (seen - F.col("n_tokens") * flat).alias("base_score"),
+        (seen + F.col("classes")).alias("score"))
+
+
+def document_scores(documents: DataFrame) -> DataFrame:
+    """Score all documents, learning from nine tenths of them."""
+    return score_texts(documents, held_out(F.col("doc_id"), 10))

@@ -12,7 +12,7 @@ from torquelens.session import ship_package
 
 WEIGHTS = (5, 2, 1)
 MAX_COPIES = 3.0
-GROUP_ROWS = 20_000
+GROUP_ROWS = 1_000
 
 
 def word_count(text: Column) -> Column:
@@ -84,7 +84,7 @@ def mix_sources(documents: DataFrame, doc_id: str = "doc_id", text: str = "text"
     Returns one row per input row: doc_id, source, size (words), source_size,
     target, copies and taken (size x copies). A document's expected copies are
     target / source_size; the whole part is always taken and the fraction is
-    rounded by pivotal pairing, first in groups of about 20,000 documents of one
+    rounded by pivotal pairing, first in groups of about 1,000 documents of one
     source, then among the groups' single open fractions, level by level, until
     each source has one left, which a seeded draw settles. Groups start with
     their longest documents, so the last one left is short, and a source's taken

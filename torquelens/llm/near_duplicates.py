@@ -25,7 +25,7 @@ def shingle_counts(data: np.ndarray, offsets: np.ndarray, words: int = WORDS) ->
 
     A text with fewer words than a shingle has one shingle of all of them.
     """
-    hashes, texts, _ = word_hashes(data, offsets)
+    hashes, texts, *_ = word_hashes(data, offsets)
     if len(hashes) == 0:
         return np.zeros(0, np.int64), np.zeros(0, np.uint64), np.zeros(0, np.int64)
     n = np.bincount(texts, minlength=len(offsets) - 1)

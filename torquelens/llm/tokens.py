@@ -13,6 +13,17 @@ CACHE_WORDS = 400_000
 RANK_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 
+class _Words(dict):
+    """Ids of words, found on first use."""
+
+    def __init__(self, find):
+        self._find = find
+
+    def __missing__(self, word: str) -> bytes:
+        ids = self[word] = self._find(word)
+        return ids
+
+
 class WordTokenizer:
     """Ids of a ``tokenizers`` file whose pieces never hold white space, as little-endian 32-bit bytes.
 
@@ -37,8 +48,8 @@ class WordTokenizer:
         self._lower = any(step["type"] == "Lowercase" for step in steps["normalizer"]["normalizers"])
         self._pieces = regex.compile(split["pattern"]["Regex"]).findall
         self._bytes = ByteLevel(add_prefix_space=False, use_regex=False).pre_tokenize_str
-        self._words: dict[str, bytes] = {}
-        self._parts: dict[str, bytes] = {}
+        self._words = _Words(self._word)
+        self._parts = _Words(self._part)
 
     def _part(self, piece: str) -> bytes:
         mapped = piece if piece.isascii() and piece.isprintable() else self._bytes(piece)[0][0]
@@ -49,24 +60,16 @@ class WordTokenizer:
             return b""
         plain = word.isascii() and word.isprintable()
         normal = (word.lower() if self._lower else word) if plain else self._normalize(word)
-        parts, out = self._parts, []
-        for piece in [normal] if plain and word.isalpha() else self._pieces(normal):
-            ids = parts.get(piece)
-            if ids is None:
-                ids = parts[piece] = self._part(piece)
-            out.append(ids)
-        return b"".join(out)
+        if plain and word.isalpha():
+            return self._parts[normal]
+        return b"".join(map(self._parts.__getitem__, self._pieces(normal)))
 
     def encode(self, text: str) -> bytes:
         """The text's ids, in order, as the bytes of an array."""
         for known in (self._words, self._parts):
             if len(known) > CACHE_WORDS:
                 known.clear()
-        known = self._words
-        words = text.replace("\n", " ").split(" ")
-        for word in set(words).difference(known):
-            known[word] = self._word(word)
-        return b"".join([known[w] for w in words])
+        return b"".join(map(self._words.__getitem__, text.replace("\n", " ").split(" ")))
 
 
 class RankTokenizer:
