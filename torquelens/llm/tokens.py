@@ -13,6 +13,11 @@ CACHE_WORDS = 400_000
 RANK_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 
+# Byte-level vocabularies write printable bytes as themselves and the others, in order, as characters from 256 on.
+_PRINTABLE = [*range(33, 127), *range(161, 173), *range(174, 256)]
+_BYTE_CHARS = {b: 256 + i for i, b in enumerate(sorted(set(range(256)) - set(_PRINTABLE)))}
+
+
 class _Words(dict):
     """Ids of words, found on first use."""
 
@@ -36,7 +41,6 @@ class WordTokenizer:
     def __init__(self, path: str):
         import regex
         from tokenizers import Tokenizer
-        from tokenizers.pre_tokenizers import ByteLevel
 
         tokenizer = Tokenizer.from_file(path)
         steps = json.loads(tokenizer.to_str())
@@ -47,20 +51,20 @@ class WordTokenizer:
         self._normalize = tokenizer.normalizer.normalize_str
         self._lower = any(step["type"] == "Lowercase" for step in steps["normalizer"]["normalizers"])
         self._pieces = regex.compile(split["pattern"]["Regex"]).findall
-        self._bytes = ByteLevel(add_prefix_space=False, use_regex=False).pre_tokenize_str
         self._words = _Words(self._word)
         self._parts = _Words(self._part)
 
     def _part(self, piece: str) -> bytes:
-        mapped = piece if piece.isascii() and piece.isprintable() else self._bytes(piece)[0][0]
+        mapped = (piece if piece.isascii() and piece.isprintable()
+                  else piece.encode().decode("latin-1").translate(_BYTE_CHARS))
         return struct.pack(f"<{len(ids)}I", *ids) if (ids := [t.id for t in self._tokenize(mapped)]) else b""
 
     def _word(self, word: str) -> bytes:
         if not word:
             return b""
-        plain = word.isascii() and word.isprintable()
+        plain = max(word) < "\u0250" and word.isprintable()  # Latin letters: nothing to compose
         normal = (word.lower() if self._lower else word) if plain else self._normalize(word)
-        if plain and word.isalpha():
+        if plain and word.isascii() and word.isalpha():
             return self._parts[normal]
         return b"".join(map(self._parts.__getitem__, self._pieces(normal)))
 
