@@ -75,15 +75,16 @@ def remove_repeated_lines(documents: DataFrame, doc_id: str = "doc_id", text: st
                 .where("n > 1"))
     removed = (grouped.join(repeated, "line_group").where(~place.eqNullSafe(F.col("kept")))
                .groupBy("doc").agg(F.collect_set("pos").alias("__removed")))
-    parts = F.split(F.col(text), "\n")
-    left = F.array_join(F.filter(parts, lambda _, i: ~F.array_contains("__removed", i)), "\n")
-    hit = F.col("__removed").isNotNull()
-    return (documents.withColumn("__doc", _document_key(doc_id, text))
-            .join(removed.withColumnRenamed("doc", "__doc"), "__doc", "left")
-            .withColumn("n_lines", F.coalesce(F.size(parts), F.lit(0)))
-            .withColumn("n_removed", F.when(hit, F.size("__removed")).otherwise(0))
-            .withColumn(text, F.when(hit, left).otherwise(F.col(text)))
-            .drop("__doc", "__removed"))
+    own = F.col("row")[text]
+    parts = F.split(own, "\n")
+    left = F.array_join(F.filter(parts, lambda _, i: ~F.array_contains("removed", i)), "\n")
+    hit = F.col("removed").isNotNull()
+    new = {text: F.when(hit, left).otherwise(own), "n_lines": F.coalesce(F.size(parts), F.lit(0)),
+           "n_removed": F.when(hit, F.size("removed")).otherwise(0)}
+    others = [c for c in documents.columns if c not in ("n_lines", "n_removed")]
+    return (documents.select(F.struct(*documents.columns).alias("row"), _document_key(doc_id, text).alias("doc"))
+            .join(removed, "doc", "left")
+            .select(*(new.get(c, F.col("row")[c]).alias(c) for c in [*others, "n_lines", "n_removed"])))
 
 
 def documents_without_repeated_lines(documents: DataFrame) -> DataFrame:

@@ -22,7 +22,7 @@ FREQUENT_WORDS = 1 << 18
 FIT_DOCUMENTS = 20_000
 FIT_TASKS = 16
 FIT_ROUNDS = 2
-_BATCH = 8192
+_BATCH = 4096
 _END = np.uint64(0x5851F42D4C957F2D)
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 
@@ -57,8 +57,8 @@ def features(word: np.ndarray, cls: np.ndarray, text: np.ndarray) -> np.ndarray:
     return np.stack([(mix(k * _STEP + np.uint64(i + 1)) >> np.uint64(50)).astype(np.int64) for i, k in enumerate(keys)])
 
 
-def _log_softmax(weights: np.ndarray, context: np.ndarray) -> np.ndarray:
-    logits = weights[context[0]]
+def _log_softmax(weights: np.ndarray, context: np.ndarray, prior: np.ndarray) -> np.ndarray:
+    logits = prior + weights[context[0]]
     for row in context[1:]:
         logits = logits + weights[row]
     logits -= logits.max(axis=1, keepdims=True)
@@ -105,10 +105,11 @@ def word_counts(texts: DataFrame) -> DataFrame:
     return texts.mapInArrow(count, "word long, class int, n long").groupBy("word", "class").agg(F.sum("n").alias("n"))
 
 
-def fit_classes(texts: DataFrame, rounds: int = FIT_ROUNDS, rate: float = 0.2) -> np.ndarray:
+def fit_classes(texts: DataFrame, prior: np.ndarray, rounds: int = FIT_ROUNDS, rate: float = 0.2) -> np.ndarray:
     """Weights of P(class | context), by distributed gradient updates.
 
-    In each round, tasks start from the shared weights, go through their texts
+    ``prior`` holds the logarithms of the classes' frequencies, to which the
+    context adds. In each round, tasks start from the shared weights, go through their texts
     in small batches (AdaGrad), and Spark averages their weights block by block.
     """
     spark = texts.sparkSession
@@ -122,7 +123,7 @@ def fit_classes(texts: DataFrame, rounds: int = FIT_ROUNDS, rate: float = 0.2) -
                 context = features(word, cls, text)
                 for at in range(0, len(cls), _BATCH):
                     some, target = context[:, at:at + _BATCH], cls[at:at + _BATCH]
-                    slope = np.exp(_log_softmax(own, some))
+                    slope = np.exp(_log_softmax(own, some, prior))
                     slope[np.arange(len(target)), target] -= 1
                     for row in some:
                         order = np.argsort(row, kind="stable")
@@ -179,14 +180,15 @@ def score_texts(documents: DataFrame, is_test: Column, doc_id: str = "doc_id", t
     share = min(1.0, FIT_DOCUMENTS / max(texts, 1))
     sample = stored(training.where(F.pmod(F.xxhash64("text"), F.lit(1 << 30)) < int(share * (1 << 30)))
                     .select("text").repartition(FIT_TASKS), "fit-sample")
-    weights = fit_classes(sample)
+    prior = ((inside - np.log10(total + SMOOTHING * (distinct + CLASSES))) * np.log(10)).astype(np.float32)
+    weights = fit_classes(sample, prior)
     shared = spark.sparkContext.broadcast((weights, inside, frequent["word"].to_numpy(), frequent["n"].to_numpy()))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own, norm, known, known_n = shared.value
         for batch, lo, hi, (word, cls, text_) in _texts(batches, 2):
             context = features(word, cls, text_)
-            chosen = np.concatenate([np.take_along_axis(_log_softmax(own, context[:, i:i + _BATCH]), cls[i:i + _BATCH, None], 1)[:, 0]
+            chosen = np.concatenate([np.take_along_axis(_log_softmax(own, context[:, i:i + _BATCH], prior), cls[i:i + _BATCH, None], 1)[:, 0]
                                      for i in range(0, len(cls), _BATCH)]).astype(float) / np.log(10)
             signed = word.view(np.int64)
             at = np.minimum(np.searchsorted(known, signed), max(len(known) - 1, 0))

@@ -152,15 +152,13 @@ def take_copies(documents: DataFrame, doc_id: str = "doc_id", text: str = "text"
     Rows that agree in id, source and text count as one with all their copies.
     """
     plan = mix_sources(documents, doc_id, text, source)
-    keys = {"__id": "doc_id", "__source": "source", "__text": "text_key"}
-    copies = (plan.groupBy(*(F.col(old).alias(new) for new, old in keys.items()))
-              .agg(F.sum("copies").alias("__copies")).where("__copies > 0"))
-    rows = documents.withColumn("__key", text_key(F.col(text)))
-    same = (rows[doc_id].eqNullSafe(copies["__id"]) & rows[source].cast("string").eqNullSafe(copies["__source"])
-            & (rows["__key"] == copies["__text"]))
-    one = rows.dropDuplicates([doc_id, source, "__key"])
-    return (one.join(copies, same).withColumn("__copy", F.explode(F.sequence(F.lit(1), F.col("__copies"))))
-            .drop(*keys, "__key", "__copy", "__copies"))
+    copies = (plan.groupBy("doc_id", "source", "text_key").agg(F.sum("copies").alias("copies")).where("copies > 0"))
+    rows = documents.select(F.struct(*documents.columns).alias("row"), F.col(doc_id).alias("id"),
+                            F.col(source).cast("string").alias("of"), text_key(F.col(text)).alias("key"))
+    same = (F.col("id").eqNullSafe(F.col("doc_id")) & F.col("of").eqNullSafe(F.col("source"))
+            & (F.col("key") == F.col("text_key")))
+    return (rows.dropDuplicates(["id", "of", "key"]).join(copies, same)
+            .select("row", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int")))).select("row.*"))
 
 
 def document_mixture(documents: DataFrame) -> DataFrame:

@@ -159,11 +159,11 @@ def near_duplicate_groups(documents: DataFrame, doc_id: str = "doc_id", text: st
 
 def without_near_duplicates(documents: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """The input rows, with one document left of each group of near-duplicates."""
-    kept = near_duplicate_groups(documents, doc_id, text).where("kept").select(
-        F.col("doc_id").alias("__id"), F.col("text_md5").alias("__md5"))
-    rows = documents.withColumn("__md5", _same_text(F.col(text)))
-    found = rows.join(kept.distinct(), rows[doc_id].eqNullSafe(kept["__id"]) & (rows["__md5"] == kept["__md5"]), "left_semi")
-    return found.dropDuplicates([doc_id, "__md5"]).drop("__md5")
+    kept = near_duplicate_groups(documents, doc_id, text).where("kept").select("doc_id", "text_md5").distinct()
+    rows = documents.select(F.struct(*documents.columns).alias("row"), F.col(doc_id).alias("id"),
+                            _same_text(F.col(text)).alias("md5"))
+    found = rows.join(kept, F.col("id").eqNullSafe(F.col("doc_id")) & (F.col("md5") == F.col("text_md5")), "left_semi")
+    return found.dropDuplicates(["id", "md5"]).select("row.*")
 
 
 def document_groups(documents: DataFrame) -> DataFrame:
