@@ -17,7 +17,7 @@ from torquelens.session import ship_package
 LENGTH = 200
 GRAM = 32
 PIECE = 250_000
-BLOCK = 1_000_000
+BLOCK = 250_000
 HOT_GROUP = 2_000
 _BASE = 0xD6E8FEB86659FD93
 _CODES = mix(np.arange(1, 257, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15))
@@ -64,6 +64,18 @@ def anchors(data: np.ndarray, offsets: np.ndarray, length: int = LENGTH) -> tupl
     return hashes[place[first]], text[first], first - offsets[text[first]], runs, place[first] - offsets[text[first]]
 
 
+def _order(high: np.ndarray, low: np.ndarray) -> np.ndarray:
+    """Positions sorted by (high, low, position); both are smaller than their length + 2.
+
+    Up to two million entries fit one integer each, which sorts much faster.
+    """
+    n = len(high)
+    bits = (n + 2).bit_length()
+    if 3 * bits > 63:
+        return np.lexsort((low, high))
+    return np.sort((high << 2 * bits) | (low << bits) | np.arange(n)) & ((1 << bits) - 1)
+
+
 def repeated_starts(strings: list[bytes], length: int = LENGTH) -> list[np.ndarray]:
     """For each string, which of its ``length``-byte substrings also start elsewhere in the list.
 
@@ -83,21 +95,25 @@ def repeated_starts(strings: list[bytes], length: int = LENGTH) -> list[np.ndarr
     end = np.repeat(stop, sizes + 1)
     place = np.arange(total)
 
-    rank, step = letters, 1
-    while step <= sizes.max(initial=0):
+    packed = letters.copy()
+    for k in range(1, 7):
+        packed = packed * 257 + np.where(place + k <= end, letters[np.minimum(place + k, total - 1)], 0)
+    rank, step = np.unique(packed, return_inverse=True)[1], 7
+    while True:
         later = np.where(place + step <= end, rank[np.minimum(place + step, total - 1)] + 1, 0)
-        key = rank * (rank.max() + 2) + later
-        order = np.argsort(key, kind="stable")
-        rank = np.zeros(total, np.int64)
-        rank[order[1:]] = np.cumsum(np.diff(key[order]) != 0)
+        suffix = _order(rank, later)
         step *= 2
-    suffix = np.argsort(rank, kind="stable")
+        if step > sizes.max(initial=0):
+            break
+        new = np.zeros(total, np.int64)
+        new[suffix[1:]] = np.cumsum((np.diff(rank[suffix]) != 0) | (np.diff(later[suffix]) != 0))
+        rank = new
     position = np.empty(total, np.int64)
     position[suffix] = place
 
     before = np.where(suffix > 0, letters[suffix - 1], 0)
     to = position[suffix - 1]
-    same = np.argsort(before, kind="stable")
+    same = np.argsort(before.astype(np.uint16), kind="stable")
     match = before[same][1:] == before[same][:-1]
     following, previous = np.full(total, total), np.full(total, -1)
     following[same[:-1][match]] = same[1:][match]
@@ -145,7 +161,7 @@ def remove_repeats(documents: DataFrame, length: int = LENGTH, doc_id: str = "do
     corpus. Where the bytes around a shared gram are equal as a whole, all
     strings in them are repeated. Different surroundings of one gram are
     compared by expanding their Burrows-Wheeler transform, in blocks of about a
-    megabyte. A gram with thousands of different surroundings is compared string
+    quarter megabyte. A gram with thousands of different surroundings is compared string
     by string instead, by aggregation, so no task gathers them.
     """
     spark = documents.sparkSession
