@@ -52,9 +52,10 @@ def similar_groups(shared: DataFrame, verify: Callable[[DataFrame], DataFrame])
     (a, b) and returns those that are links. In a bucket of up to eight items
     every pair is a candidate. In a larger one, all items are held against its
     hub, the item that most others share buckets with; then, round by round,
-    against the hub of those that are not yet in one group with the first. It
-    ends when a round links nothing new. So a bucket costs a few comparisons per
-    item, however many items it has, and no task holds a whole bucket.
+    against the hub of those that are not yet in one group with the first. A
+    bucket is done when such a hub links nothing new. So a bucket costs a few
+    comparisons per item, however many items it has, and no task holds a whole
+    bucket.
     """
     small = shared.where(F.col("n") <= SMALL_BUCKET)
     pairs = (small.select("bucket", F.col("item").alias("a"))
@@ -63,26 +64,25 @@ def similar_groups(shared: DataFrame, verify: Callable[[DataFrame], DataFrame])
     fame = large.groupBy("item").agg(F.sum("n").alias("fame"))
     large = stored(large.select("bucket", "item").join(fame, "item"), "large-buckets")
     hub = F.max_by("item", F.struct("fame", "item")).alias("hub")
-    links, groups, open_items = None, None, large
+    first = stored(large.groupBy("bucket").agg(hub), "hubs")
+    stars = large.join(first, "bucket").where("item <> hub").select(F.least("item", "hub").alias("a"), F.greatest("item", "hub").alias("b"))
+    links = stored(verify(pairs.union(stars).distinct()), "verified")
+    busy = first.select("bucket")
     while True:
-        hubs = open_items.groupBy("bucket").agg(hub)
-        stars = large.join(hubs, "bucket").where("item <> hub")
-        if groups is not None:
-            own = groups.withColumnsRenamed({"node": "hub", "component": "hub_group"})
-            stars = (stars.join(groups.withColumnsRenamed({"node": "item", "component": "item_group"}), "item", "left")
-                     .join(own, "hub", "left")
-                     .where(~F.coalesce("item_group", "item").eqNullSafe(F.coalesce("hub_group", "hub"))))
-        stars = stars.select(F.least("item", "hub").alias("a"), F.greatest("item", "hub").alias("b"))
-        new = stored(verify((stars if groups is not None else pairs.union(stars)).distinct()), "verified")
-        if groups is not None and new.isEmpty():
-            return groups
-        links = new if links is None else links.unionByName(new)
         groups = stored(connected_components(links), "groups")
-        if large.isEmpty():
+        own = groups.withColumnsRenamed({"node": "item", "component": "item_group"})
+        of_hub = groups.withColumnsRenamed({"node": "hub", "component": "hub_group"})
+        apart = ~F.coalesce("item_group", "item").eqNullSafe(F.coalesce("hub_group", "hub"))
+        members = stored(large.join(busy, "bucket").join(own, "item", "left"), "open-buckets")
+        hubs = stored(members.join(first.join(of_hub, "hub", "left"), "bucket").where(apart)
+                      .groupBy("bucket").agg(hub), "hubs")
+        if hubs.isEmpty():
+            return groups
+        stars = (members.join(hubs.join(of_hub, "hub", "left"), "bucket").where(apart)
+                 .select(F.least("item", "hub").alias("a"), F.greatest("item", "hub").alias("b")))
+        new = stored(verify(stars.distinct()), "verified")
+        if new.isEmpty():
             return groups
-        first = large.groupBy("bucket").agg(hub)
-        grouped = groups.withColumnsRenamed({"node": "item", "component": "item_group"})
-        open_items = (large.join(first, "bucket").join(grouped, "item", "left")
-                      .join(groups.withColumnsRenamed({"node": "hub", "component": "hub_group"}), "hub", "left")
-                      .where(~F.coalesce("item_group", "item").eqNullSafe(F.coalesce("hub_group", "hub")))
-                      .select("bucket", "item", "fame"))
+        links = links.unionByName(new)
+        linked = new.select(F.col("a").alias("hub")).union(new.select("b")).distinct()
+        busy = hubs.join(linked, "hub", "left_semi").select("bucket")

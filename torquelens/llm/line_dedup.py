@@ -74,7 +74,7 @@ def remove_repeated_lines(documents: DataFrame, doc_id: str = "doc_id", text: st
     repeated = (grouped.groupBy("line_group").agg(F.count(F.lit(1)).alias("n"), F.min(place).alias("kept"))
                 .where("n > 1"))
     removed = (grouped.join(repeated, "line_group").where(~place.eqNullSafe(F.col("kept")))
-               .groupBy("doc").agg(F.collect_set("pos").alias("__removed")))
+               .groupBy("doc").agg(F.collect_set("pos").alias("removed")))
     own = F.col("row")[text]
     parts = F.split(own, "\n")
     left = F.array_join(F.filter(parts, lambda _, i: ~F.array_contains("removed", i)), "\n")
