@@ -120,8 +120,11 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 5, vec_id: str = "vec
                 for at in range(0, len(query_ids), 256):
                     yield _best(query_ids[at:at + 256], queries_[at:at + 256], ids, x, codes, factors, turn, k)
 
-    pairs = (queries.select("size", F.col("ids").alias("query_ids"), F.col("vectors").alias("query_vectors"))
-             .join(candidates, "size").select("size", "query_ids", "query_vectors", "ids", "vectors", "codes", "factors"))
+    groups = max(1, rows.count() // (4 * BLOCK))
+    candidates = candidates.withColumn("group", F.pmod(F.xxhash64("ids"), F.lit(groups)))
+    queries = queries.withColumn("group", F.explode(F.sequence(F.lit(0), F.lit(groups - 1))))
+    pairs = (queries.select("size", "group", F.col("ids").alias("query_ids"), F.col("vectors").alias("query_vectors"))
+             .join(candidates, ["size", "group"]).select("size", "query_ids", "query_vectors", "ids", "vectors", "codes", "factors"))
     found = pairs.mapInArrow(search, "query_id long, vec_id long, score double")
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return found.withColumn("rank", rank).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
