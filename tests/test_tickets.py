@@ -191,6 +191,10 @@ def test_generate_isolates_failures(spark):
 def test_enrich_pipeline_with_stand_in(spark, tiny_dir):
     t = spark.read.parquet(os.path.join(tiny_dir, "tickets.parquet"))
     out = tk.enrich_tickets(t, _echo_backend).collect()
-    assert len(out) == tk.ticket_intake(t).where("not is_blank").count()
+    intake = tk.ticket_intake(t)
+    assert len(out) == intake.count()
+    blank = {r[0] for r in intake.where("is_blank").select("support_tick_id").collect()}
+    assert blank and {r["support_tick_id"] for r in out if r["category"] is None} == blank
+    out = [r for r in out if r["support_tick_id"] not in blank]
     assert all(r.category == "Billing" and r.tags == "a, b" and r.eta_days == "2 days"
                and r.response == "Dear customer, thanks." for r in out)

@@ -31,12 +31,11 @@ Backend = Callable[[], Callable[..., Sequence[str]]]
 
 
 def generate(df: DataFrame, prompt_col: str, backend: Backend, params: dict | None = None,
-             batch_size: int = 16, max_prompt_chars: int | None = None) -> DataFrame:
+             batch_size: int = 16) -> DataFrame:
     """Add ``completion`` and ``error`` columns: one model call per row.
 
-    ``max_prompt_chars`` bounds the prompt text sent to the model (the prompt
-    column itself is kept whole). A call that raises gives a null completion
-    and the error message.
+    The model gets whole prompts. A call that raises gives a null completion and
+    the error message.
     """
     params = {**DEFAULT_PARAMS, **(params or {}), "stop": [STOP_MARKER]}
     schema = T.StructType(df.schema.fields + [T.StructField("completion", T.StringType()),
@@ -48,9 +47,7 @@ def generate(df: DataFrame, prompt_col: str, backend: Backend, params: dict | No
             completions, errors = [], []
             prompts = pdf[prompt_col].tolist()
             for start in range(0, len(prompts), batch_size):
-                chunk = [(p or "")[:max_prompt_chars] if max_prompt_chars else (p or "")
-                         for p in prompts[start:start + batch_size]]
-                chunk = [p + STOP_MARKER for p in chunk]
+                chunk = [(p or "") + STOP_MARKER for p in prompts[start:start + batch_size]]
                 try:
                     out = list(model(chunk, **params))
                     if len(out) != len(chunk):

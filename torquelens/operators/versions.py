@@ -2,8 +2,9 @@
 
 Raw feeds deliver the same business key several times (exact repeats and later
 corrections). The current version is the row with the greatest version column.
-Both operators are one hash aggregate on the key, so Spark combines map-side
-before the shuffle and a hot key never gathers its rows into one task.
+It is an aggregate per column, so Spark combines map-side before the shuffle, a
+hot key never gathers its rows into one task, and columns that a report doesn't
+use are neither read nor shuffled.
 """
 
 from __future__ import annotations
@@ -12,20 +13,19 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 
 def latest_per_key(df: DataFrame, keys: str | Sequence[str], version: str) -> DataFrame:
-    """One row per key: the row with the greatest ``version``.
+    """One row per key: the row with the greatest ``version`` (null is the smallest).
 
-    Rows equal in key and version must be copies (any one is returned). The
-    winner is found with ``max`` over a struct whose first field is the version,
-    which Spark evaluates as a partial plus final aggregate.
+    Rows equal in key and version must be copies (any one is returned).
+    Timestamps are compared as microseconds, which lets Spark aggregate
+    fixed-width columns by hash, without a sort.
     """
     keys = [keys] if isinstance(keys, str) else list(keys)
-    others = [c for c in df.columns if c not in keys and c != version]
-    packed = F.struct(F.col(version).alias("__v"), *[F.col(c) for c in others])
-    return (df.groupBy(*keys)
-              .agg(F.max(packed).alias("__row"))
-              .select(*keys, *[F.col(f"__row.{c}").alias(c) for c in others],
-                      F.col("__row.__v").alias(version))
-              .select(*df.columns))
+    order = (F.coalesce(F.unix_micros(version), F.lit(-(1 << 63)))
+             if isinstance(df.schema[version].dataType, T.TimestampType) else F.struct(version))
+    newest = [F.max(version).alias(version) if c == version else F.max_by(c, order).alias(c)
+              for c in df.columns if c not in keys]
+    return df.groupBy(*keys).agg(*newest).select(*df.columns)

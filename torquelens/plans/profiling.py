@@ -169,7 +169,7 @@ def _bin(v: F.Column, lo: F.Column, hi: F.Column, bins: int) -> F.Column:
     width = (hi - lo) / bins
     raw = F.floor((v - lo) / width) + 1
     # least() skips nulls, so a missing value is kept missing explicitly.
-    binned = F.when(width > 0, F.least(raw, F.lit(bins))).otherwise(F.lit(1))
+    binned = F.when(width > 0, F.least(raw, F.lit(bins))).otherwise(F.lit(bins))
     return F.when(v.isNotNull(), binned).cast("int")
 
 

@@ -299,14 +299,17 @@ def enrich_tickets(tickets: DataFrame, backend: Backend, **kw) -> DataFrame:
     """End to end: category, tags, priority, ETA, reply and normalized ETA per ticket.
 
     The stages are chained narrow transformations (no shuffle between them).
-    Model output is not deterministic, so write the result before reuse.
+    Blank tickets skip the model and keep null fields. Model output is not
+    deterministic, so write the result before reuse.
     """
-    intake = ticket_intake(tickets).where(~F.col("is_blank")).select(TICKET_KEY, "text")
-    df = categorize_tickets(intake, backend, **kw)
+    intake = ticket_intake(tickets)
+    blank = intake.where("is_blank").select(TICKET_KEY, "text")
+    df = categorize_tickets(intake.where(~F.col("is_blank")).select(TICKET_KEY, "text"), backend, **kw)
     df = tag_tickets(df, backend, **kw)
     df = prioritize_tickets(df, backend, **kw)
     df = draft_replies(df, backend, **kw)
-    return df.withColumn("eta_days", normalize_eta(F.col("eta"))).select(*ENRICHED_COLUMNS)
+    enriched = df.withColumn("eta_days", normalize_eta(F.col("eta"))).select(*ENRICHED_COLUMNS)
+    return enriched.unionByName(blank, allowMissingColumns=True)
 
 
 def recommend_from_digests(digests: DataFrame, backend: Backend, fan_in: int = 8,
@@ -315,13 +318,18 @@ def recommend_from_digests(digests: DataFrame, backend: Backend, fan_in: int = 8
 
     Each digest (a bounded chunk) is summarised first; summaries are then
     grouped ``fan_in`` at a time and summarised again, round after round,
-    until one row is left. No prompt ever holds more than ``fan_in`` answers.
+    until one row is left. No prompt ever holds more than ``fan_in`` answers. A
+    failed model call fails the job: its tickets would be missing from the answer.
     """
     level = 0
     cur = digests.select(F.col("chunk").cast("long").alias("part"), F.col("digest").alias("text"))
     while True:
         asked = generate(build_prompts(cur, RECOMMEND_INSTRUCTION, {"Tickets": "text"}),
                          "prompt", backend, **kw)
+        asked = materialize(asked.select("part", "completion", "error"))
+        failed = asked.where(F.col("error").isNotNull()).first()
+        if failed:
+            raise RuntimeError(f"no recommendations for part {failed['part']}: {failed['error']}")
         answers = asked.select("part", F.coalesce(strip_ws("completion"), F.lit("")).alias("text"))
         level += 1
         if cur.count() <= 1:

@@ -39,12 +39,15 @@ def checkpoint_dir(spark: SparkSession) -> str:
 
     Jobs that cut lineage or keep restartable state write below this folder,
     which on a cluster is shared storage visible to every executor. When the
-    session names none, a ``_checkpoints`` folder inside the session's
-    warehouse location is registered and used.
+    session names none, a local session uses a ``_checkpoints`` folder inside its
+    warehouse location; on a cluster that is an error, since executors would
+    write to their own disks.
     """
     sc = spark.sparkContext
     directory = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if not directory:
+        if not sc.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         warehouse = spark.conf.get("spark.sql.warehouse.dir")
         directory = f"{warehouse.rstrip('/')}/_checkpoints"
     if not sc.getCheckpointDir():
