@@ -16,5 +16,5 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     whose owner clears it.
     """
     path = scratch_path(df.sparkSession, name)
-    df.write.parquet(path)
+    df.write.option("compression", "zstd").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
