@@ -11,6 +11,7 @@ from torquelens.llm.storage import stored
 SHINGLE_CHARS = 12
 SIGNATURE = 4
 MIN_SIMILARITY = 0.8
+PARITY_LONGS = 4
 
 
 def _shingles(line: Column) -> Column:
@@ -29,6 +30,15 @@ def _buckets(signature: Column) -> Column:
     return F.when(F.size(signature) < SIGNATURE, F.array(F.xxhash64(signature))).otherwise(F.array(*pairs))
 
 
+def _parity_bits(shingles: Column) -> Column:
+    """``PARITY_LONGS`` longs, in which each shingle flips the bit its hash picks."""
+    def flipped(i: int) -> Column:
+        return F.aggregate(shingles, F.lit(0).cast("long"), lambda bits, x: F.when(
+            F.pmod(x, F.lit(PARITY_LONGS)) == i, bits.bitwiseXOR(F.call_function(
+                "shiftleft", F.lit(1).cast("long"), F.shiftright(x, 8).bitwiseAND(F.lit(63)).cast("int")))).otherwise(bits))
+    return F.array(*(flipped(i) for i in range(PARITY_LONGS)))
+
+
 def _document_key(doc_id: str, text: str) -> Column:
     return F.unhex(F.md5(F.concat_ws("\n", F.col(doc_id).cast("string"), F.col(text))))
 
@@ -67,7 +77,8 @@ def remove_repeated_lines(documents: DataFrame, doc_id: str = "doc_id", text: st
                 .join(sets.withColumnsRenamed({"item": "b", "set": "set_b"}), "b")
                 .where(common >= min_similarity * (F.size("set_a") + F.size("set_b") - common)).select("a", "b"))
 
-    groups = similar_groups(shared, verify).withColumnRenamed("node", "item")
+    outlines = sets.select("item", F.struct(F.size("set").alias("size"), _parity_bits(F.col("set")).alias("bits")).alias("outline"))
+    groups = similar_groups(shared, outlines, min_similarity, PARITY_LONGS, verify).withColumnRenamed("node", "item")
     place = F.struct("doc_id", "doc", "pos")
     grouped = places.drop("signature").join(groups, "item", "left").select(
         "doc_id", "doc", "pos", F.coalesce("component", "item").alias("line_group"))

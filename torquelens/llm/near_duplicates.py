@@ -17,6 +17,7 @@ from torquelens.session import ship_package
 WORDS = 5
 MIN_SIMILARITY = 0.8
 BANDS, ROWS = 24, 5
+PARITY_LONGS = 16
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -82,6 +83,22 @@ def bag_signatures(texts: np.ndarray, elements: np.ndarray, weights: np.ndarray,
     return registers.reshape(n_texts, size)
 
 
+def parity_bits(texts: np.ndarray, elements: np.ndarray, counts: np.ndarray, n_texts: int) -> np.ndarray:
+    """``PARITY_LONGS`` longs per text, in which each shingle, repeats included, flips the bit its hash picks."""
+    start = np.repeat(np.cumsum(counts) - counts, counts)
+    copy = np.arange(len(start)) - start
+    picked = mix(np.repeat(elements, counts) + copy.astype(np.uint64) * _STEP) % np.uint64(64 * PARITY_LONGS)
+    flips = np.bincount(np.repeat(texts, counts) * 64 * PARITY_LONGS + picked.astype(np.int64),
+                        minlength=n_texts * 64 * PARITY_LONGS)
+    return np.packbits((flips & 1).astype(np.uint8)).view(np.int64).reshape(n_texts, PARITY_LONGS)
+
+
+def _lists(rows: np.ndarray) -> pa.Array:
+    """A two-dimensional array of longs as an Arrow column of lists."""
+    ends = np.arange(0, rows.size + 1, rows.shape[1], dtype=np.int32)
+    return pa.ListArray.from_arrays(pa.array(ends), pa.array(rows.view(np.int64).ravel()))
+
+
 def _same_text(text: Column) -> Column:
     return F.unhex(F.md5(F.coalesce(text, F.lit(""))))
 
@@ -104,7 +121,8 @@ def near_duplicate_groups(documents: DataFrame, doc_id: str = "doc_id", text: st
         for batch in batches:
             data, offsets = text_buffers(batch.column(2))
             bands = np.zeros((batch.num_rows, BANDS), np.uint64)
-            worded = np.zeros(batch.num_rows, bool)
+            parity = np.zeros((batch.num_rows, PARITY_LONGS), np.int64)
+            sizes = np.zeros(batch.num_rows, np.int64)
             for lo, hi in pieces(offsets):
                 texts, shingles, counts = shingle_counts(data[offsets[lo]:offsets[hi]], offsets[lo:hi + 1] - offsets[lo], words)
                 values = bag_signatures(texts, shingles, counts, hi - lo, BANDS * ROWS).view(np.uint64)
@@ -112,17 +130,16 @@ def near_duplicate_groups(documents: DataFrame, doc_id: str = "doc_id", text: st
                 for k in range(ROWS):
                     band = mix(band ^ values[:, k::ROWS])
                 bands[lo:hi] = band
-                worded[lo + texts] = True
-            lists = pa.ListArray.from_arrays(pa.array(np.arange(0, bands.size + 1, BANDS, dtype=np.int32)),
-                                             pa.array(bands.view(np.int64).ravel()))
-            yield pa.RecordBatch.from_arrays([*batch.columns[:2], pa.array(worded), lists],
-                                             ["doc_id", "item", "worded", "bands"])
+                parity[lo:hi] = parity_bits(texts, shingles, counts, hi - lo)
+                sizes[lo:hi] = np.bincount(texts, counts, minlength=hi - lo)
+            yield pa.RecordBatch.from_arrays([*batch.columns[:2], pa.array(sizes), _lists(bands), _lists(parity)],
+                                             ["doc_id", "item", "size", "bands", "bits"])
 
     kind = documents.schema[doc_id].dataType.simpleString()
     signed = stored(documents.select(F.col(doc_id).alias("doc_id"), _same_text(F.col(text)), F.col(text))
-                    .mapInArrow(sign, f"doc_id {kind}, item binary, worded boolean, bands array<long>")
+                    .mapInArrow(sign, f"doc_id {kind}, item binary, size long, bands array<long>, bits array<long>")
                     .withColumn("row", F.monotonically_increasing_id()), "signatures")
-    members = signed.where("worded").select("item", F.explode("bands").alias("bucket")).distinct()
+    members = signed.where("size > 0").select("item", F.explode("bands").alias("bucket")).distinct()
     shared = shared_buckets(members)
     texts = stored(documents.select(_same_text(F.col(text)).alias("item"), F.col(text).alias("text"))
                    .join(shared.select("item").distinct(), "item", "left_semi").dropDuplicates(["item"]), "candidates")
@@ -147,10 +164,11 @@ def near_duplicate_groups(documents: DataFrame, doc_id: str = "doc_id", text: st
                 .join(texts.withColumnsRenamed({"item": "b", "text": "text_b"}), "b")
                 .select("a", "b", "text_a", "text_b").mapInArrow(compare, "a binary, b binary"))
 
-    groups = similar_groups(shared, verify).withColumnRenamed("node", "item")
+    outlines = signed.select("item", F.struct("size", "bits").alias("outline")).dropDuplicates(["item"])
+    groups = similar_groups(shared, outlines, min_similarity, PARITY_LONGS, verify).withColumnRenamed("node", "item")
     alone = F.concat(F.lit("row "), F.col("row").cast("string")).cast("binary")
-    grouped = signed.select("doc_id", "item", "worded", "row").join(groups, "item", "left").withColumn(
-        "component", F.when(F.col("worded"), F.coalesce("component", "item")).otherwise(alone))
+    grouped = signed.select("doc_id", "item", "size", "row").join(groups, "item", "left").withColumn(
+        "component", F.when(F.col("size") > 0, F.coalesce("component", "item")).otherwise(alone))
     first = grouped.groupBy("component").agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row")).alias("first"))
     return grouped.join(first, "component").select(
         "doc_id", F.col("first.doc_id").alias("component_id"), (F.col("row") == F.col("first.row")).alias("kept"),
