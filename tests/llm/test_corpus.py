@@ -72,6 +72,27 @@ def test_components_match_union_find(spark):
     assert len(found) == len(wanted) and {r["node"]: r["component"] for r in found} == wanted
 
 
+def test_large_bucket_loses_no_chain_of_links(spark, monkeypatch):
+    # Each set is 0.8 alike only to its next few neighbours, so a chain holds together by links far from any hub.
+    monkeypatch.setattr(components, "BLOCK", 16)
+    monkeypatch.setattr(components, "HUBS", 3)
+    starts = [*range(30), *range(1000, 1025), 5000, 6000]
+    items = spark.createDataFrame([(k, list(range(k, k + 40))) for k in starts], "item long, members array<long>")
+    sets = items.select("item", F.transform("members", lambda m: F.xxhash64(m)).alias("set")).checkpoint()
+    outlines = sets.select("item", F.struct(F.size("set").alias("size"), line_dedup._parity_bits(F.col("set")).alias("bits"))
+                           .alias("outline"))
+
+    def verify(pairs):
+        common = F.size(F.array_intersect("set_a", "set_b"))
+        return (pairs.join(sets.withColumnsRenamed({"item": "a", "set": "set_a"}), "a")
+                .join(sets.withColumnsRenamed({"item": "b", "set": "set_b"}), "b")
+                .where(common >= 0.8 * (80 - common)).select("a", "b"))
+
+    shared = components.shared_buckets(sets.select(F.lit(1).alias("bucket"), "item"))
+    found = components.similar_groups(shared, outlines, 0.8, line_dedup.PARITY_LONGS, verify).collect()
+    assert {r["node"]: r["component"] for r in found} == {k: 0 if k < 1000 else 1000 for k in starts if k < 5000}
+
+
 def shingles(text: str) -> Counter:
     words = [w.lower() for w in WORD.findall(text or "")]
     return Counter(tuple(words[i:i + 5]) for i in range(max(1, len(words) - 4))) if words else Counter()
