@@ -352,3 +352,15 @@ def test_lines_keep_one_of_each_group(spark, documents, nothing):
     odd = line_dedup.remove_repeated_lines(documents)
     assert odd.count() == documents.count() and odd.columns == [*documents.columns, "n_lines", "n_removed"]
     assert line_dedup.remove_repeated_lines(nothing).count() == 0
+
+
+def test_unspaced_lines_match_brute_force(spark):
+    # Made-up lines without blanks: URLs that start alike, and Chinese characters in random order.
+    rng = random.Random(11)
+    lines = ["https://www.example.com/" + "".join(rng.choice("abcdefghijklmnop") for _ in range(150)) for _ in range(20)]
+    lines += ["".join(chr(rng.randrange(0x4E00, 0x9000)) for _ in range(150)) for _ in range(20)]
+    lines += [line[:5] + "#" + line[5:] for line in lines[::2]] + [line[:-1] + "#" for line in lines[1::4]]
+    sets = [{line[i:i + 12] for i in range(len(line) - 11)} for line in lines]
+    kept = [i for i, own in enumerate(sets) if not any(len(own & s) >= 0.8 * len(own | s) for s in sets[:i])]
+    found = line_dedup.remove_repeated_lines(spark.createDataFrame(list(enumerate(lines)), "doc_id long, text string"))
+    assert kept == list(range(40)) == sorted(r["doc_id"] for r in found.where("n_removed = 0").collect())

@@ -15,8 +15,13 @@ PARITY_LONGS = 4
 
 
 def _shingles(line: Column) -> Column:
-    """Hashes of the twelve characters from each word's start on, in lower case, without repeats."""
-    pattern = F.lit(rf"(?s)(?=(.{{1,{SHINGLE_CHARS}}}))\S+")
+    """Hashes of the twelve characters from each word's start on, in lower case, without repeats.
+
+    In a run of more than twelve characters without a blank, such as a URL or a
+    Chinese sentence, every twelve characters in a row are a shingle too, so each
+    character of a line counts.
+    """
+    pattern = F.lit(rf"(?s)(?=(.{{1,{SHINGLE_CHARS}}}))(?:\S(?=\S{{{SHINGLE_CHARS}}})|\S+)")
     return F.array_distinct(F.transform(F.regexp_extract_all(F.lower(line), pattern, F.lit(1)),
                                         lambda shingle: F.xxhash64(shingle)))
 
