@@ -222,6 +222,18 @@ def test_linked_vectors_match_all_pairs(vectors, monkeypatch, cell_rows, chunk_r
     assert vector_duplicates.vector_groups(table.where("false")).count() == 0
 
 
+def test_pairs_far_apart_on_the_sorted_projection_are_linked(spark, monkeypatch):
+    monkeypatch.setattr(vector_duplicates, "CELL_ROWS", 8192)
+    monkeypatch.setattr(vector_duplicates, "CHUNK_ROWS", 8192)
+    rng = np.random.default_rng(3)
+    a, b = (x / np.linalg.norm(x, axis=1, keepdims=True) for x in rng.standard_normal((2, 3000, 64)))
+    b -= (a * b).sum(axis=1, keepdims=True) * a
+    b = 0.901 * a + math.sqrt(1 - 0.901 ** 2) * b / np.linalg.norm(b, axis=1, keepdims=True)
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(np.concatenate([a, b]))],
+                                  "vec_id long, embedding array<double>")
+    assert vector_duplicates.vector_groups(table).where("n_links > 0").count() >= 0.99 * 6000
+
+
 def test_token_shards_hold_every_document(documents, nothing, texts, work_dir):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
     encoder = token_shards.RankTokenizer(path)

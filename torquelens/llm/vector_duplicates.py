@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from statistics import NormalDist
 
 import numpy as np
 import pandas as pd
@@ -20,19 +21,22 @@ CHUNK_ROWS = 2048
 MISSED = 0.002
 
 
-def _window(distance: float) -> tuple[float, int]:
-    """Half-width of the window around a query, and the collisions that a pair at ``distance`` needs.
+def _window(distance: float) -> tuple[float, float, int]:
+    """Reach along the sorted projection, half-width of the window that counts as a
+    collision, and the collisions that a pair at ``distance`` needs.
 
     A projection on a normal direction separates the pair by a normal deviate
     times ``distance``. The window spans two deviations; the count is the
-    largest that such a pair fails with a probability under ``MISSED``.
+    largest that such a pair fails with a probability under ``MISSED``. A pair out
+    of reach is never counted, so the reach is wider: it too misses ``MISSED`` at most.
     """
+    reach = NormalDist().inv_cdf(1 - MISSED / 2) * distance
     hit = math.erf(2 / math.sqrt(2))
     failed, count = 0.0, 0
     while True:
         failed += math.comb(PROJECTIONS, count) * hit ** count * (1 - hit) ** (PROJECTIONS - count)
         if failed > MISSED:
-            return 2 * distance, count
+            return reach, 2 * distance, count
         count += 1
 
 
@@ -56,7 +60,7 @@ def linked_vectors(vectors: DataFrame, min_cosine: float = 0.9, vec_id: str = "v
 
     Vectors are dealt to cells by the signs of a few random projections, in
     several tables. Within a cell, vectors are sorted on one projection; a pair in
-    each other's window there is counted over all projections, and pairs with
+    each other's reach there is counted over all projections, and pairs with
     enough collisions are verified by their cosine. A cell beyond 2,048 rows is
     cut into chunks that meet pairwise, so memory is bounded whatever the skew.
     Pairs are counted where they are found, in the first table that joins them;
@@ -70,7 +74,7 @@ def linked_vectors(vectors: DataFrame, min_cosine: float = 0.9, vec_id: str = "v
                   .dropDuplicates(["vec_id", "v"]), "vectors")
     classes = stored(rows.groupBy("v").agg(F.min("vec_id").alias("id"), F.count(F.lit(1)).alias("copies")), "distinct-vectors")
     bits, tables = _tables(classes.count(), min_cosine)
-    window, needed = _window(math.sqrt(2 - 2 * min_cosine))
+    reach, window, needed = _window(math.sqrt(2 - 2 * min_cosine))
 
     def cells(batches):
         for batch in batches:
@@ -104,7 +108,7 @@ def linked_vectors(vectors: DataFrame, min_cosine: float = 0.9, vec_id: str = "v
         x, places = x[order], places[order].astype(np.float32)
         ids, copies, chunk = (group[c].to_numpy()[order] for c in ("id", "copies", "chunk"))
         codes = np.stack(group["codes"])[order][:, :table]
-        ends = np.searchsorted(places[:, 0], places[:, 0] + np.float32(window), side="right")
+        ends = np.searchsorted(places[:, 0], places[:, 0] + np.float32(reach), side="right")
         links, root = np.zeros(len(x), np.int64), np.arange(len(x))
         for at in range(0, len(x), 128):
             rows_ = np.arange(at, min(at + 128, len(x)))
