@@ -312,6 +312,25 @@ def enrich_tickets(tickets: DataFrame, backend: Backend, **kw) -> DataFrame:
     return enriched.unionByName(blank, allowMissingColumns=True)
 
 
+def whole_ticket_digests(tickets: DataFrame, per_chunk: int = 100, piece_chars: int = 200) -> DataFrame:
+    """Bounded digests that together hold the whole text of every non-blank ticket, in id order.
+
+    Texts are dealt out in pieces of ``piece_chars`` characters, ``per_chunk``
+    of them a digest. Pieces of one ticket that meet in a digest are joined
+    again; a ticket that goes on in the next digest has its id there too.
+    """
+    intake = ticket_intake(tickets).where(~F.col("is_blank"))
+    pieces = intake.select(TICKET_KEY, F.posexplode(F.regexp_extract_all(
+        "text", F.lit(rf"(?s).{{1,{piece_chars}}}"), F.lit(0))).alias("part", "piece"))
+    numbered = dense_ordinal(pieces.withColumn("place", F.struct(TICKET_KEY, "part")), "place", "n")
+    grouped = numbered.groupBy((F.col("n") / per_chunk).cast("int").alias("chunk")).agg(
+        F.sort_array(F.collect_list(F.struct("n", TICKET_KEY, "part", "piece"))).alias("items"))
+    label = lambda x, i: (F.when(i == 0, F.concat(x[TICKET_KEY], F.lit(": ")))
+                          .when(x["part"] == 0, F.concat(F.lit("\n"), x[TICKET_KEY], F.lit(": "))).otherwise(""))
+    return grouped.select("chunk", F.array_join(F.transform(
+        "items", lambda x, i: F.concat(label(x, i), x["piece"])), "").alias("digest"))
+
+
 def recommend_from_digests(digests: DataFrame, backend: Backend, fan_in: int = 8,
                            **kw) -> DataFrame:
     """Ask the model for up to four recommendations from digests of all tickets.
