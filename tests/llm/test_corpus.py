@@ -314,6 +314,20 @@ def test_rare_words_are_joined(spark, tiny_dir, monkeypatch):
     assert sum(r["score"] for r in test) > sum(r["base_score"] for r in test)
 
 
+def test_all_training_texts_are_fitted(spark, monkeypatch):
+    fitted = []
+
+    def fit(texts, prior):
+        fitted.append((texts.count(), texts.rdd.getNumPartitions()))
+        return np.zeros((maxent.FEATURES, maxent.CLASSES), np.float32)
+
+    monkeypatch.setattr(maxent, "fit_classes", fit)
+    monkeypatch.setattr(maxent, "FIT_TASK_TOKENS", 4000, raising=False)
+    table = spark.range(30_000).select(F.col("id").alias("doc_id"), F.concat(F.lit("word "), "id").alias("text"))
+    maxent.score_texts(table, F.col("doc_id") < 1000)
+    assert fitted == [(29_000, 22)]
+
+
 def test_packing_is_gapless_and_tight(documents, nothing, texts):
     from tokenizers import Tokenizer
 

@@ -19,8 +19,8 @@ CLASSES = 64
 FEATURES = 1 << 14
 SMOOTHING = 0.1
 FREQUENT_WORDS = 1 << 18
-FIT_DOCUMENTS = 20_000
 FIT_TASKS = 16
+FIT_TASK_TOKENS = 4_000_000
 FIT_ROUNDS = 2
 _BATCH = 4096
 _END = np.uint64(0x5851F42D4C957F2D)
@@ -157,9 +157,10 @@ def score_texts(documents: DataFrame, is_test: Column, doc_id: str = "doc_id", t
     Returns doc_id, held_out, n_tokens, n_known (tokens seen in training),
     train_tokens, base_score (smoothed word frequencies) and score (the model):
     P(token) = P(class | context) x P(token | class). The class follows from a
-    maximum-entropy model on hashed n-gram and skip features, fitted on a sample
-    of about ``FIT_DOCUMENTS`` training texts; counts within a class cover all
-    training texts. Null and empty texts hold just their end token.
+    maximum-entropy model on hashed n-gram and skip features. It and the counts
+    within a class are learned from all training texts; more tasks share the
+    fitting as they grow, about ``FIT_TASK_TOKENS`` tokens each. Null and empty
+    texts hold just their end token.
 
     Counts of the ``FREQUENT_WORDS`` most frequent words go to every task; those
     of all others are joined by word, so no vocabulary has to fit one machine.
@@ -176,12 +177,9 @@ def score_texts(documents: DataFrame, is_test: Column, doc_id: str = "doc_id", t
     inside[by_class["class"].to_numpy(int)] = np.log10(
         by_class["n"].to_numpy(float) + SMOOTHING * (by_class["v"].to_numpy(float) + 1))
     frequent = counts.orderBy(F.desc("n"), "word").limit(FREQUENT_WORDS).select("word", "n").toPandas().sort_values("word")
-    texts = int(counts.where(F.col("word") == int(_END.astype(np.int64))).agg(F.sum("n")).first()[0] or 0)
-    share = min(1.0, FIT_DOCUMENTS / max(texts, 1))
-    sample = stored(training.where(F.pmod(F.xxhash64("text"), F.lit(1 << 30)) < int(share * (1 << 30)))
-                    .select("text").repartition(FIT_TASKS), "fit-sample")
     prior = ((inside - np.log10(total + SMOOTHING * (distinct + CLASSES))) * np.log(10)).astype(np.float32)
-    weights = fit_classes(sample, prior)
+    tasks = max(FIT_TASKS, -(-total // FIT_TASK_TOKENS))
+    weights = fit_classes(training.select("text").repartition(tasks), prior)
     shared = spark.sparkContext.broadcast((weights, inside, frequent["word"].to_numpy(), frequent["n"].to_numpy()))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
