@@ -4,8 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from torquelens.llm import (language, line_dedup, maxent, mixture, near_duplicates, packing, repeated_passages,
-                            token_shards, vector_duplicates, vector_search)
+from torquelens.llm import (exact_duplicates, language, line_dedup, maxent, mixture, near_duplicates, packing,
+                            repeated_passages, token_shards, vector_duplicates, vector_search)
 
 
 def _table(spark: SparkSession, tables: str, name: str) -> DataFrame:
@@ -60,3 +60,8 @@ def packing_job(spark: SparkSession, tables: str) -> DataFrame:
 def line_dedup_job(spark: SparkSession, tables: str) -> DataFrame:
     """Remove lines that nearly repeat a line elsewhere in the corpus."""
     return line_dedup.documents_without_repeated_lines(_table(spark, tables, "documents"))
+
+
+def exact_copies_job(spark: SparkSession, tables: str) -> DataFrame:
+    """Group identical documents and mark the one of each group that stays."""
+    return exact_duplicates.exact_copies(_table(spark, tables, "documents"))
