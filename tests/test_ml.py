@@ -152,3 +152,56 @@ def test_svm_comparison_writes_results_and_lift(spark, standardized, work_dir):
         assert r["train_accuracy"] > _majority_share(standardized) - 0.05
     lift = spark.read.parquet(f"{work_dir}/lift").collect()
     assert lift
+
+
+def _check_solution(x, centres, sizes):
+    c = np.array(centres)
+    d = np.sqrt(((x[:, None, :] - c[None, :, :]) ** 2).sum(-1))
+    near = d.argmin(axis=1)
+    assert min(sizes) > 0 and np.bincount(near, minlength=len(c)).tolist() == list(sizes)
+    assert all(np.allclose(x[near == i].mean(axis=0), c[i], atol=1e-6) for i in range(len(c)))
+    assert [list(v) for v in c] == sorted(list(v) for v in c)
+    return d.min(axis=1)
+
+
+def test_sweep_of_all_cluster_counts(points, tmp_path):
+    x = np.array([p.features for p in points.select("features").collect()])
+    rows = cl.elbow_sweep(points, range(2, 11)).orderBy("k").collect()
+    assert [r.k for r in rows] == list(range(2, 11))
+    for r in rows:
+        d = _check_solution(x, r.centres, r.sizes)
+        assert r.mean_distance == pytest.approx(d.mean()) and r.sse == pytest.approx((d ** 2).sum())
+    assert rows[-1].sse < rows[0].sse / 2
+
+
+def test_empty_clusters_are_reseeded(spark, monkeypatch):
+    # Made-up points: all but a few are equal, and all first centres fall on the same spot.
+    monkeypatch.setattr(cl, "_seeded", lambda x, k, rng: np.repeat(x[:1], k, axis=0))
+    x = [[0.0, 0.0]] * 500 + [[5.0, 0.0], [5.1, 0.0], [0.0, 9.0], [-7.0, 1.0]]
+    df = spark.createDataFrame([(v,) for v in x], "features array<double>").repartition(3)
+    found = cl.kmeans_sweep(df, [2, 4, 5, 6])
+    assert list(found) == [2, 4, 5]  # there are five distinct points
+    for k, c in found.items():
+        _check_solution(np.array(x), c.centres, c.sizes)
+    assert cl.kmeans_sweep(df.where("false"), [2, 3]) == {}
+
+
+def test_segmentation_run_and_new_cars(spark, tiny_dir, tmp_path):
+    names, specs = load_table(spark, tiny_dir, "car_names"), load_table(spark, tiny_dir, "car_specs")
+    known = {r.pos: r.cluster for r in sg.car_segmentation(names, specs, str(tmp_path)).collect()}
+    assert set(known.values()) == set(range(5))
+    sweep = {r.k: r for r in spark.read.parquet(f"{tmp_path}/sweep").collect()}
+    assert sorted(sweep) == list(range(2, 11)) and sum(sweep[5].sizes) == len(known)
+    some = specs.where(F.col("pos") % 7 == 0)  # a car's segment does not depend on the cars that come with it
+    assert {r.pos: r.cluster for r in sg.assign_new_cars(some, str(tmp_path)).collect()} == {
+        p: c for p, c in known.items() if p % 7 == 0}
+
+
+def test_segment_box_stats(spark, tiny_dir):
+    rows = sg.car_segment_box_stats_job(spark, tiny_dir).collect()
+    assert len(rows) == 40 and {r.cluster for r in rows} == set(range(5))
+    centres = [[r.mean for r in sorted((r for r in rows if r.cluster == k), key=lambda r: sg.SPEC_COLUMNS.index(r.column_name))]
+               for k in range(5)]
+    x = np.array([p.features for p in sg.car_points(load_table(spark, tiny_dir, "car_names"),
+                                                    load_table(spark, tiny_dir, "car_specs")).collect()])
+    _check_solution(x, centres, [next(r.cars for r in rows if r.cluster == k) for k in range(5)])

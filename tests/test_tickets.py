@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from oracle import assert_same_rows
-from torquelens.functions.completions import normalize_eta
+from torquelens.functions.completions import is_string_object, normalize_eta
 from torquelens.operators.generation import generate
 from torquelens.operators.ordinal import dense_ordinal
 from torquelens.plans import tickets as tk
@@ -198,3 +198,87 @@ def test_enrich_pipeline_with_stand_in(spark, tiny_dir):
     out = [r for r in out if r["support_tick_id"] not in blank]
     assert all(r.category == "Billing" and r.tags == "a, b" and r.eta_days == "2 days"
                and r.response == "Dear customer, thanks." for r in out)
+
+
+def test_string_objects_of_any_length(spark):
+    # Made-up answers: long strings, many escapes, and texts that are almost an object.
+    good = ['{}', ' {\n} '.strip(), '{"a":"b"}', '{ "a" : "b\\n\\u00e9\\\\" , "c":"" }', '{"a":"' + "x" * 100_000 + '"}',
+            '{"a":"' + "line\\n" * 30_000 + '"}', "{" + ",".join(f'"k{i}":"v"' for i in range(5_000)) + "}"]
+    bad = ['', '{', '{"a"}', '{"a":1}', '{"a":"b",}', '{,"a":"b"}', '{"a":"b""c":"d"}', '{"a":"b","c":"d""e":"f"}', '{"a":"\\x"}',
+           '{"a":"b"} x', '{"a":"tab\there"}', '{\'a\':"b"}', '["a"]', '{"a":"b":"c"}', '{:}', '{"a":"' + "x" * 100_000 + '}']
+    df = spark.createDataFrame(list(enumerate(good + bad)), "i int, text string")
+    found = dict(df.select("i", is_string_object(F.col("text"))).collect())
+    for i, text in enumerate(good + bad):
+        try:
+            value = json.loads(text)
+            wanted = isinstance(value, dict) and all(isinstance(v, str) for v in value.values())
+        except ValueError:
+            wanted = False
+        assert found[i] == wanted == (i < len(good)), text[:60]
+    long_answer = spark.createDataFrame([("t", "category", 'So: {"Category": "' + "word " * 20_000 + '", "tags": "a", "b", "c"}')],
+                                        "support_tick_id string, stage string, completion string")
+    row = tk.extract_fields(long_answer).first()
+    assert row.parse_ok and len(row.category) == 100_000 and row.tags == "a, b, c"
+
+
+def test_resume_queue_lists_first_unfinished_stage(spark, sf_dir):
+    tickets, completions = (spark.read.parquet(os.path.join(sf_dir, f"{n}.parquet")) for n in ("tickets", "ticket_completions"))
+    completions = completions.where("not (stage = 'tags' and support_tick_id like '%7')")  # some calls were never made
+    queue = {r.support_tick_id: tuple(r)[1:] for r in tk.ticket_resume_queue(tickets, completions).collect()}
+    calls = {}
+    for r in {tuple(r.items()): r for r in _rows(sf_dir, "ticket_completions")}.values():
+        if r["stage"] == "tags" and r["support_tick_id"].endswith("7"):
+            continue
+        calls.setdefault((r["support_tick_id"], r["stage"]), []).append(r)
+    wanted = {}
+    for key, text in {(r["support_tick_id"], r["support_ticket_text"]) for r in _rows(sf_dir, "tickets")}:
+        for stage in tk.STAGES if (text or "").strip() else ():
+            made = sorted(calls.get((key, stage), []), key=lambda r: r["generated_at"])
+            last = made[-1] if made else {"completion": None, "error": None}
+            if last["completion"] is None or stage != "response" and not parse(last["completion"])[0]:
+                reason = "missing" if not made else "failed" if last["completion"] is None else "unparsed"
+                wanted[key] = (stage, reason, last["error"], len(made))
+                break
+    assert queue == wanted and {r for _, r, _, _ in queue.values()} == {"missing", "failed", "unparsed"}
+
+
+def _flaky_backend():
+    """A made-up model that fails for one ticket the first time round, as long as no flag file exists."""
+    model = _echo_backend()
+
+    def call(prompts, **params):
+        if any("zebra" in p for p in prompts) and not os.path.exists(os.environ["FLAG_FILE"]):
+            raise RuntimeError("model crashed")
+        with open(os.environ["FLAG_FILE"] + ".calls", "a") as log:
+            log.write("call\n" * len(prompts))
+        return model(prompts, **params)
+    return call
+
+
+def test_rerun_calls_the_model_only_where_needed(spark, tmp_path):
+    flag = str(tmp_path / "flag")
+    t = spark.createDataFrame([("a", "printer is broken", None), ("b", "zebra stripes on screen", None), ("c", " ", None)],
+                              "support_tick_id string, support_ticket_text string, created_at timestamp")
+
+    def backend():
+        os.environ["FLAG_FILE"] = flag
+        return _flaky_backend()
+
+    def n_calls():
+        return len(open(flag + ".calls").readlines())
+    first = {r.support_tick_id: r for r in tk.resume_enrichment(t, str(tmp_path / "calls"), backend).collect()}
+    assert first["a"].response and first["b"].category is None and first["c"].category is None and n_calls() == 4
+    queue = tk.ticket_resume_queue(t, spark.read.parquet(str(tmp_path / "calls"))).collect()
+    assert [(r.support_tick_id, r.next_stage, r.reason, r.calls) for r in queue] == [("b", "category", "failed", 1)]
+    open(flag, "w").close()
+    again = {r.support_tick_id: r for r in tk.resume_enrichment(t, str(tmp_path / "calls"), backend).collect()}
+    assert again["b"].response == first["a"].response and n_calls() == 8  # only the failed ticket's four stages
+    assert tk.ticket_resume_queue(t, spark.read.parquet(str(tmp_path / "calls"))).isEmpty()
+
+
+def test_enriched_table_is_written_with_unparsed_answers(spark, tiny_dir, work_dir):
+    t, c = (spark.read.parquet(os.path.join(tiny_dir, f"{n}.parquet")) for n in ("tickets", "ticket_completions"))
+    written = tk.write_enriched(t, c, work_dir)
+    assert written.count() == tk.ticket_intake(t).count()
+    unparsed = spark.read.parquet(f"{work_dir}/unparsed").collect()
+    assert unparsed and all(r.stage in tk.JSON_STAGES and not parse(r.raw)[0] for r in unparsed)

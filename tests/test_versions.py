@@ -6,7 +6,7 @@ import re
 
 from pyspark.sql import functions as F
 
-from torquelens.functions.completions import parse_completion, repair_completion
+from torquelens.functions.completions import completion_fields
 from torquelens.operators.classifiers import HISTORY_SCHEMA, early_stopping
 from torquelens.operators.versions import latest_per_key
 from torquelens.plans import sales
@@ -34,7 +34,7 @@ def test_only_three_loose_tags_are_merged(spark):
     rows = [('{"tags": "a b", "c", "d"}', "a b, c, d"), ('{"tags": "a", "b", "c", "d"}', None),
             ('{"tags": "a", "priority": "low"}', "a"), ('{"tags" :"a","b","c", "ETA": "x"}', "a, b, c")]
     table = spark.createDataFrame(rows, "c string, wanted string")
-    found = table.select("wanted", parse_completion(repair_completion(F.col("c")))[1]["tags"].alias("tags")).collect()
+    found = table.select("wanted", completion_fields(F.col("c"))["tags"].alias("tags")).collect()
     assert [r["tags"] for r in found] == [w for _, w in rows]
 
 

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from torquelens.functions.text import nan_to_null, strip_ws, to_number
+from torquelens.operators.quantiles import box_stats, quantile_row
 from torquelens.operators.stats import pearson_matrix
 from torquelens.session import ship_package
 from torquelens.sources.tables import load_table
@@ -59,10 +60,9 @@ def car_specs_align_job(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def impute_median(df: DataFrame, cols) -> DataFrame:
     """Replace nulls by the column's exact median (mean of the middle pair when even)."""
-    med = df.agg(*[F.median(c).alias(f"__med_{c}") for c in cols])
-    filled = df.crossJoin(F.broadcast(med))
+    filled = df.crossJoin(F.broadcast(quantile_row(df, cols, [0.5])))
     keep = [c for c in df.columns if c not in cols]
-    return filled.select(*keep, *[F.coalesce(F.col(c), F.col(f"__med_{c}")).alias(c) for c in cols]
+    return filled.select(*keep, *[F.coalesce(F.col(c), F.col(f"{c}__q")[0]).alias(c) for c in cols]
                          ).select(*df.columns)
 
 
@@ -127,10 +127,8 @@ def five_number_summary(df: DataFrame, cols) -> DataFrame:
     """min, q1, median, q3, max per column; quartiles interpolate at p * (n - 1)."""
     aggs = []
     for c in cols:
-        aggs += [F.min(c).cast("double").alias(f"{c}__min"),
-                 F.percentile(c, [0.25, 0.5, 0.75]).alias(f"{c}__q"),
-                 F.max(c).cast("double").alias(f"{c}__max")]
-    row = df.agg(*aggs).select(*[e for c in cols for e in (
+        aggs += [F.min(c).cast("double").alias(f"{c}__min"), F.max(c).cast("double").alias(f"{c}__max")]
+    row = df.agg(*aggs).crossJoin(quantile_row(df, cols, [0.25, 0.5, 0.75])).select(*[e for c in cols for e in (
         F.col(f"{c}__min"), F.col(f"{c}__q")[0].alias(f"{c}__q1"),
         F.col(f"{c}__q")[1].alias(f"{c}__median"), F.col(f"{c}__q")[2].alias(f"{c}__q3"),
         F.col(f"{c}__max"))])
@@ -142,26 +140,9 @@ def car_specs_five_number_summary_job(spark: SparkSession, base_dir: str) -> Dat
                                SPEC_COLUMNS)
 
 
-def box_stats(df: DataFrame, cols) -> DataFrame:
-    """Quartiles, whisker ends (last values within 1.5 IQR) and outlier count per column."""
-    q = df.agg(*[F.percentile(c, [0.25, 0.5, 0.75]).alias(f"__q_{c}") for c in cols])
-    joined = df.select(*cols).crossJoin(F.broadcast(q))
-    aggs = []
-    for c in cols:
-        q1, q3 = F.col(f"__q_{c}")[0], F.col(f"__q_{c}")[2]
-        lo, hi = q1 - 1.5 * (q3 - q1), q3 + 1.5 * (q3 - q1)
-        v = F.col(c)
-        aggs += [F.first(q1).alias(f"{c}__q1"), F.first(F.col(f"__q_{c}")[1]).alias(f"{c}__median"),
-                 F.first(q3).alias(f"{c}__q3"), F.first(q3 - q1).alias(f"{c}__iqr"),
-                 F.min(F.when(v >= lo, v)).cast("double").alias(f"{c}__lower_whisker"),
-                 F.max(F.when(v <= hi, v)).cast("double").alias(f"{c}__upper_whisker"),
-                 F.count_if((v < lo) | (v > hi)).alias(f"{c}__outliers")]
-    row = joined.agg(*aggs)
-    return _stack(row, cols, ("q1", "median", "q3", "lower_whisker", "upper_whisker", "outliers"))
-
-
 def car_specs_box_stats_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    return box_stats(coerced_specs(load_table(spark, base_dir, "car_specs")), BOX_COLUMNS)
+    """Quartiles, whisker ends and outlier count of each attribute."""
+    return box_stats(coerced_specs(load_table(spark, base_dir, "car_specs")), BOX_COLUMNS).drop("n", "mean")
 
 
 def _bin(v: F.Column, lo: F.Column, hi: F.Column, bins: int) -> F.Column:
@@ -264,9 +245,8 @@ def describe(df: DataFrame, cols) -> DataFrame:
     for c in cols:
         aggs += [F.count(c).alias(f"{c}__count"), F.avg(c).alias(f"{c}__mean"),
                  F.stddev_samp(c).alias(f"{c}__std"), F.min(c).cast("double").alias(f"{c}__min"),
-                 F.percentile(c, [0.25, 0.5, 0.75]).alias(f"{c}__q"),
                  F.max(c).cast("double").alias(f"{c}__max")]
-    row = df.agg(*aggs).select(*[e for c in cols for e in (
+    row = df.agg(*aggs).crossJoin(quantile_row(df, cols, [0.25, 0.5, 0.75])).select(*[e for c in cols for e in (
         F.col(f"{c}__count"), F.col(f"{c}__mean"), F.col(f"{c}__std"), F.col(f"{c}__min"),
         F.col(f"{c}__q")[0].alias(f"{c}__q1"), F.col(f"{c}__q")[1].alias(f"{c}__median"),
         F.col(f"{c}__q")[2].alias(f"{c}__q3"), F.col(f"{c}__max"))])
@@ -434,12 +414,11 @@ FROM signals GROUP BY ALL
 def clip_outliers(df: DataFrame, cols, lo_q: float = 0.25, hi_q: float = 0.75,
                   k: float = 1.5) -> DataFrame:
     """Clip each column to [q_lo - k * IQR, q_hi + k * IQR] (quantiles interpolated)."""
-    q = df.agg(*[F.percentile(c, [lo_q, hi_q]).alias(f"__q_{c}") for c in cols])
-    joined = df.crossJoin(F.broadcast(q))
+    joined = df.crossJoin(F.broadcast(quantile_row(df, cols, [lo_q, hi_q])))
     out = []
     for c in df.columns:
         if c in cols:
-            q1, q3 = F.col(f"__q_{c}")[0], F.col(f"__q_{c}")[1]
+            q1, q3 = F.col(f"{c}__q")[0], F.col(f"{c}__q")[1]
             iqr = q3 - q1
             out.append(F.least(F.greatest(F.col(c), q1 - k * iqr), q3 + k * iqr).alias(c))
         else:

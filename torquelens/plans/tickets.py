@@ -13,14 +13,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from torquelens.functions.completions import (normalize_eta, parse_completion, repair_completion,
-                                              strip_reply, trim_completion)
+from torquelens.functions.completions import completion_fields, normalize_eta, strip_reply, trim_completion
 from torquelens.functions.text import strip_ws, truncate_text
 from torquelens.operators.generation import Backend, generate
 from torquelens.operators.ordinal import dense_ordinal
 from torquelens.operators.versions import latest_per_key
-from torquelens.session import materialize
-from torquelens.sources.tables import load_table
+from torquelens.session import materialize, scratch_path
+from torquelens.sources.tables import SCHEMAS, load_table
 
 JSON_STAGES = ("category", "tags", "priority")
 STAGES = JSON_STAGES + ("response",)
@@ -140,10 +139,9 @@ def latest_calls(completions: DataFrame) -> DataFrame:
 
 def extract_fields(df: DataFrame, col: str = "completion") -> DataFrame:
     """Add parse_ok, category, tags, priority and eta parsed from a completion column."""
-    ok, fields = parse_completion(repair_completion(F.col(col)))
-    return df.select("*", ok.alias("parse_ok"), fields["Category"].alias("category"),
-                     fields["tags"].alias("tags"), fields["priority"].alias("priority"),
-                     fields["ETA"].alias("eta"))
+    parsed = df.withColumn("parsed", completion_fields(F.col(col)))
+    return parsed.select(*df.columns, "parsed.parse_ok", F.col("parsed.Category").alias("category"), "parsed.tags",
+                         "parsed.priority", F.col("parsed.ETA").alias("eta"))
 
 
 def completion_extract(completions: DataFrame) -> DataFrame:
@@ -194,13 +192,10 @@ def stage_fields(completions: DataFrame) -> DataFrame:
     per_stage = [F.max(F.when(F.col("stage") == s, F.struct("generated_at", "completion")))
                  .alias(s) for s in STAGES]
     latest = completions.groupBy(TICKET_KEY).agg(*per_stage)
-    cols = [TICKET_KEY]
-    for s, field in (("category", "Category"), ("tags", "tags"), ("priority", "priority"),
-                     ("priority", "ETA")):
-        ok, fields = parse_completion(repair_completion(F.col(f"{s}.completion")))
-        cols.append(fields[field].alias(field.lower() if field != "Category" else "category"))
-    cols.append(strip_reply(F.col("response.completion")).alias("response"))
-    out = latest.select(*cols)
+    parsed = latest.select(TICKET_KEY, *[completion_fields(F.col(f"{s}.completion")).alias(s) for s in JSON_STAGES],
+                           strip_reply(F.col("response.completion")).alias("response"))
+    out = parsed.select(TICKET_KEY, F.col("category.Category").alias("category"), F.col("tags.tags").alias("tags"),
+                        F.col("priority.priority").alias("priority"), F.col("priority.ETA").alias("eta"), "response")
     return out.withColumn("eta_days", normalize_eta(F.col("eta")))
 
 
@@ -215,8 +210,9 @@ def ticket_enriched_table(tickets: DataFrame, completions: DataFrame) -> DataFra
 
 
 def ticket_enriched_table_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    return ticket_enriched_table(load_table(spark, base_dir, "tickets"),
-                                 load_table(spark, base_dir, "ticket_completions"))
+    """Write the enriched table, and unparsed completions for review, to a new folder; return the table."""
+    return write_enriched(load_table(spark, base_dir, "tickets"), load_table(spark, base_dir, "ticket_completions"),
+                          scratch_path(spark, "tickets"))
 
 
 def unparsed_completions(completions: DataFrame) -> DataFrame:
@@ -233,6 +229,36 @@ def write_enriched(tickets: DataFrame, completions: DataFrame, out_dir: str) ->
     return tickets.sparkSession.read.parquet(f"{out_dir}/enriched")
 
 
+def ticket_resume_queue(tickets: DataFrame, completions: DataFrame) -> DataFrame:
+    """Tickets whose enrichment is unfinished: the stage to resume at, why, and the calls made so far.
+
+    Later prompts use earlier answers, so a ticket resumes at its first stage
+    whose current call is missing, failed or, but for the reply, unparsed. One
+    aggregate over the calls finds every stage's current one; blank tickets and
+    calls without a ticket are left out.
+    """
+    of = {s: F.col("stage") == s for s in STAGES}
+    calls = completions.groupBy(TICKET_KEY).agg(
+        *[F.max(F.when(of[s], F.struct("generated_at", "completion", "error"))).alias(f"{s}_call") for s in STAGES],
+        *[F.count_if(of[s]).alias(f"{s}_calls") for s in STAGES])
+    waiting = (ticket_intake(tickets).where(~F.col("is_blank")).join(calls, TICKET_KEY, "left")
+               .withColumns({f"{s}_fields": completion_fields(F.col(f"{s}_call.completion")) for s in JSON_STAGES}))
+
+    def state(stage: str) -> F.Column:
+        call = F.col(f"{stage}_call")
+        unparsed = ~F.col(f"{stage}_fields.parse_ok") if stage in JSON_STAGES else F.lit(False)
+        reason = F.when(call.isNull(), "missing").when(call["completion"].isNull(), "failed").when(unparsed, "unparsed")
+        return F.when(reason.isNotNull(), F.struct(
+            F.lit(stage).alias("next_stage"), reason.alias("reason"), call["error"].alias("error"),
+            F.coalesce(f"{stage}_calls", F.lit(0)).cast("long").alias("calls")))
+    first = F.coalesce(*[state(s) for s in STAGES])
+    return waiting.select(TICKET_KEY, first.alias("open")).where(F.col("open").isNotNull()).select(TICKET_KEY, "open.*")
+
+
+def ticket_resume_queue_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    return ticket_resume_queue(load_table(spark, base_dir, "tickets"), load_table(spark, base_dir, "ticket_completions"))
+
+
 DISTRIBUTION_FIELDS = ("category", "tags", "priority", "eta", "eta_days")
 
 
@@ -261,46 +287,54 @@ def eta_by_category_job(spark: SparkSession, base_dir: str) -> DataFrame:
 # --------------------------------------------------------------------------- model stages
 
 
-def _parse_stage(df: DataFrame, fields: dict[str, str]) -> DataFrame:
-    ok, parsed = parse_completion(repair_completion(trim_completion(F.col("completion"))))
-    return df.select("*", *[parsed[k].alias(v) for k, v in fields.items()]).drop(
-        "prompt", "completion", "error")
+def stage_prompts(df: DataFrame, stage: str) -> DataFrame:
+    """Add the ``prompt`` of a stage, built from the ticket's text and the fields of the stages before."""
+    fields = {"Support ticket": "text", "Category": "category", "Tags": "tags", "Priority": "priority", "ETA": "eta"}
+    instruction, known = {"category": (CATEGORY_INSTRUCTION, 1), "tags": (TAGS_INSTRUCTION, 2),
+                          "priority": (PRIORITY_INSTRUCTION, 3), "response": (REPLY_INSTRUCTION, 5)}[stage]
+    return build_prompts(df, instruction, dict(list(fields.items())[:known]))
+
+
+def _call_stage(df: DataFrame, stage: str, backend: Backend, fields: dict[str, str], **kw) -> DataFrame:
+    """Call the model and add the parsed fields; ``<stage>_call`` keeps the raw answer, its error and whether it parsed."""
+    called = generate(stage_prompts(df, stage), "prompt", backend, **kw)
+    if stage == "response":
+        ok, parsed = F.col("completion").isNotNull(), {"response": strip_reply(strip_ws("completion"))}
+    else:
+        called = called.withColumn("parsed", completion_fields(trim_completion(F.col("completion"))))
+        ok, parsed = F.col("parsed.parse_ok"), {v: F.col("parsed")[k] for k, v in fields.items()}
+    return called.select(*df.columns, *[v.alias(k) for k, v in parsed.items()],
+                         F.struct("completion", "error", ok.alias("parse_ok")).alias(f"{stage}_call"))
 
 
 def categorize_tickets(df: DataFrame, backend: Backend, **kw) -> DataFrame:
-    """Ask the model for each ticket's category (``text`` column in, ``category`` out)."""
-    p = build_prompts(df, CATEGORY_INSTRUCTION, {"Support ticket": "text"})
-    return _parse_stage(generate(p, "prompt", backend, **kw), {"Category": "category"})
+    """Ask the model for each ticket's category (``text`` column in; ``category`` and ``category_call`` out)."""
+    return _call_stage(df, "category", backend, {"Category": "category"}, **kw)
 
 
 def tag_tickets(df: DataFrame, backend: Backend, **kw) -> DataFrame:
     """Ask the model for comma-separated tags from the text and category."""
-    p = build_prompts(df, TAGS_INSTRUCTION, {"Support ticket": "text", "Category": "category"})
-    return _parse_stage(generate(p, "prompt", backend, **kw), {"tags": "tags"})
+    return _call_stage(df, "tags", backend, {"tags": "tags"}, **kw)
 
 
 def prioritize_tickets(df: DataFrame, backend: Backend, **kw) -> DataFrame:
     """Ask the model for priority and ETA from the text, category and tags."""
-    p = build_prompts(df, PRIORITY_INSTRUCTION, {"Support ticket": "text", "Category": "category",
-                                                 "Tags": "tags"})
-    return _parse_stage(generate(p, "prompt", backend, **kw), {"priority": "priority", "ETA": "eta"})
+    return _call_stage(df, "priority", backend, {"priority": "priority", "ETA": "eta"}, **kw)
 
 
 def draft_replies(df: DataFrame, backend: Backend, **kw) -> DataFrame:
     """Ask the model for a reply draft from all earlier fields."""
-    p = build_prompts(df, REPLY_INSTRUCTION, {"Support ticket": "text", "Category": "category",
-                                              "Tags": "tags", "Priority": "priority", "ETA": "eta"})
-    out = generate(p, "prompt", backend, **kw)
-    return out.withColumn("response", strip_reply(strip_ws("completion"))).drop(
-        "prompt", "completion", "error")
+    return _call_stage(df, "response", backend, {}, **kw)
 
 
 def enrich_tickets(tickets: DataFrame, backend: Backend, **kw) -> DataFrame:
     """End to end: category, tags, priority, ETA, reply and normalized ETA per ticket.
 
     The stages are chained narrow transformations (no shuffle between them).
-    Blank tickets skip the model and keep null fields. Model output is not
-    deterministic, so write the result before reuse.
+    Blank tickets skip the model and keep null fields. ``failed_stages`` names
+    the stages whose call failed or gave no usable answer. Model output is not
+    deterministic, so write the result before reuse; ``resume_enrichment`` keeps
+    every call and repeats only what is unfinished.
     """
     intake = ticket_intake(tickets)
     blank = intake.where("is_blank").select(TICKET_KEY, "text")
@@ -308,10 +342,33 @@ def enrich_tickets(tickets: DataFrame, backend: Backend, **kw) -> DataFrame:
     df = tag_tickets(df, backend, **kw)
     df = prioritize_tickets(df, backend, **kw)
     df = draft_replies(df, backend, **kw)
-    enriched = df.withColumn("eta_days", normalize_eta(F.col("eta"))).select(*ENRICHED_COLUMNS)
+    failed = F.array_compact(F.array(*[F.when(~F.col(f"{s}_call.parse_ok"), F.lit(s)) for s in STAGES]))
+    enriched = df.withColumn("eta_days", normalize_eta(F.col("eta"))).select(*ENRICHED_COLUMNS, failed.alias("failed_stages"))
     return enriched.unionByName(blank, allowMissingColumns=True)
 
 
+def resume_enrichment(tickets: DataFrame, calls_dir: str, backend: Backend, **kw) -> DataFrame:
+    """Finish the enrichment of all tickets, calling the model only where an answer is missing.
+
+    ``calls_dir`` holds every model call so far, as rows of ticket_completions;
+    it may not exist yet. Stage by stage, the tickets that wait there are sent to
+    the model and their calls are appended, so a run that stops loses at most
+    the stage it was in. Returns the enriched table; tickets whose calls failed
+    again stay in ``ticket_resume_queue`` for the next run.
+    """
+    spark = tickets.sparkSession
+    schema = SCHEMAS["ticket_completions"]
+    spark.createDataFrame([], schema).write.mode("append").parquet(calls_dir)
+    for stage in STAGES:
+        calls = spark.read.schema(schema).parquet(calls_dir)
+        waiting = ticket_resume_queue(tickets, calls).where(F.col("next_stage") == stage).select(TICKET_KEY)
+        known = ticket_enriched_table(tickets, calls).join(waiting, TICKET_KEY, "left_semi")
+        answers = generate(stage_prompts(known, stage).select(TICKET_KEY, "prompt"), "prompt", backend, **kw)
+        answers.select(TICKET_KEY, F.lit(stage).alias("stage"), "completion", "error",
+                       F.current_timestamp().alias("generated_at")).write.mode("append").parquet(calls_dir)
+    return ticket_enriched_table(tickets, spark.read.schema(schema).parquet(calls_dir))
+
+
 def whole_ticket_digests(tickets: DataFrame, per_chunk: int = 100, piece_chars: int = 200) -> DataFrame:
     """Bounded digests that together hold the whole text of every non-blank ticket, in id order.
 
