@@ -10,6 +10,7 @@ from torquelens.operators import classifiers as clf
 from torquelens.plans import networks as nw
 from torquelens.plans.features import signal_scaled
 from torquelens.sources.tables import load_table
+from torquelens.streaming import signals as streaming
 
 
 @pytest.fixture(scope="module")
@@ -150,3 +151,40 @@ def test_digit_network_scores_badly_shaped_test_images(spark, tiny_dir, work_dir
     out = nw.digit_mlp(damaged, work_dir).collect()
     assert len(out) == images.where("split = 'test'").count()
     assert all(abs(sum(r["probabilities"]) - 1.0) < 1e-6 for r in out)
+
+
+def test_refinement_goes_on_from_the_kept_network(spark, tiny_dir, work_dir):
+    rows = nw.signal_network_refinement(load_table(spark, tiny_dir, "signals"), work_dir, rounds=4, patience=2).collect()
+    stages = {s: sorted((r for r in rows if r.stage == s), key=lambda r: r.round) for s in ("wide", "wide_balanced", "deep")}
+    for s, history in stages.items():
+        assert [r.round for r in history] == list(range(len(history))) and not history[0].is_kept
+        kept, = (r for r in history if r.is_kept)
+        trained = history[1:]
+        assert kept == next(r for r in trained if r.accuracy == max(x.accuracy for x in trained))
+        assert len(trained) == 4 or trained[-1].round - kept.round == 2
+        assert spark.read.parquet(f"{work_dir}/{s}/test").first().accuracy > 0
+        assert spark.read.parquet(f"{work_dir}/{s}/confusion").count() > 0
+    kept = next(r for r in stages["wide"] if r.is_kept)
+    again = stages["wide_balanced"][0]
+    assert (again.val_loss, again.val_accuracy) == pytest.approx((kept.val_loss, kept.val_accuracy))
+
+
+def test_saved_network_scores_a_stream_across_restarts(spark, tiny_dir, work_dir):
+    signals = load_table(spark, tiny_dir, "signals")
+    streaming.fit_signal_scorer(signals, f"{work_dir}/model", max_iter=30)
+    parts = [signals.where(F.col("row_id") % 3 == i).coalesce(1) for i in range(3)]
+    for i, part in enumerate(parts):  # a run after each arrival goes on where the last one ended
+        part.write.mode("append").parquet(f"{work_dir}/source")
+        scores = streaming.stream_signal_scores(spark, f"{work_dir}/source", f"{work_dir}/model", f"{work_dir}/out", 1)
+        assert scores.count() == sum(p.count() for p in parts[:i + 1])
+    found = {r.row_id: r for r in scores.collect()}
+    rows = signals.collect()
+    assert len(found) == len(rows) == scores.count()
+    wanted = {r.row_id: r for r in streaming.score_signals(signals, f"{work_dir}/model").collect()}
+    equal = {}
+    for r in rows:
+        assert found[r.row_id].probabilities == pytest.approx(wanted[r.row_id].probabilities)
+        assert equal.setdefault(r[1:12], found[r.row_id].prediction) == found[r.row_id].prediction
+        assert abs(sum(found[r.row_id].probabilities) - 1) < 1e-6
+    most = max(np.bincount([r.signal_strength for r in rows]))
+    assert sum(found[r.row_id].prediction == r.signal_strength for r in rows) >= most - 0.05 * len(rows)

@@ -131,6 +131,24 @@ def minmax_scale(fit_df: DataFrame, df: DataFrame, cols: Sequence[str],
     return df.crossJoin(F.broadcast(st)).select(*keep, F.array(*z).alias(out))
 
 
+def minmax_range(fit_df: DataFrame, cols: Sequence[str]) -> DataFrame:
+    """Smallest and largest value of each column, to be stored and used on later rows: (column_name, low, high)."""
+    row = fit_df.agg(*[e for c in cols for e in (F.min(c).cast("double").alias(f"{c}__low"),
+                                                 F.max(c).cast("double").alias(f"{c}__high"))])
+    return row.select(F.inline(F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(f"{c}__low").alias("low"),
+                                                  F.col(f"{c}__high").alias("high")) for c in cols])))
+
+
+def scale_to_range(df: DataFrame, ranges: DataFrame, out: str = "features") -> DataFrame:
+    """Scale as ``minmax_scale`` does, with a stored range; a missing value counts as the column's lowest.
+
+    The range (one row per column) becomes part of the expression, so ``df`` may be a stream.
+    """
+    known = {r["column_name"]: (r["low"], r["high"]) for r in ranges.collect()}
+    scaled = [F.coalesce((F.col(c) - low) / ((high - low) or 1.0), F.lit(0.0)).cast("double") for c, (low, high) in known.items()]
+    return df.withColumn(out, F.array(*scaled))
+
+
 def one_hot(df: DataFrame, col: str, width: int | None = None, out: str = "one_hot") -> DataFrame:
     """Indicator array for an integer label; width defaults to the largest label + 1."""
     if width is None:
