@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
+import pytest
+
 from oracle import assert_same_rows
 from torquelens.plans import ingest
-from torquelens.sources.tables import load_table, table_path
+from torquelens.sources.keyed_table import KeyedTable
+from torquelens.sources.tables import SCHEMAS, load_table, table_path
 
 CURRENT_SQL = """SELECT * FROM car_orders
 QUALIFY row_number() OVER (PARTITION BY order_id ORDER BY loaded_at DESC) = 1"""
@@ -26,16 +30,55 @@ def test_ingest_keeps_latest_and_quarantines(spark, sf_dir, work_dir):
     assert os.path.isdir(os.path.join(work_dir, "counts"))
 
 
-def test_upsert_batches_restart_gives_same_table(spark, sf_dir, work_dir):
+def test_load_days_restart_gives_same_table(spark, sf_dir, work_dir):
     orders = load_table(spark, sf_dir, "car_orders")
-    target = os.path.join(work_dir, "target")
-    day = ingest.utc_day("loaded_at")
-    partial = ingest.apply_batches(spark, orders, target, day, days_per_commit=200, stop_after=3)
+    partial = ingest.apply_load_days(orders, work_dir, days_per_commit=200, stop_after=3)
     assert partial.count() < orders.select("order_id").distinct().count()
-    final = ingest.apply_batches(spark, orders, target, day, days_per_commit=200)
-    assert_same_rows(final, CURRENT_SQL, sf_dir)
-    again = ingest.apply_batches(spark, orders, target, day, days_per_commit=200)
-    assert_same_rows(again, CURRENT_SQL, sf_dir)
+    assert_same_rows(ingest.apply_load_days(orders, work_dir, days_per_commit=200), CURRENT_SQL, sf_dir)
+    entries = len(os.listdir(f"{work_dir}/log"))
+    assert_same_rows(ingest.apply_load_days(orders, work_dir, days_per_commit=200), CURRENT_SQL, sf_dir)
+    assert len(os.listdir(f"{work_dir}/log")) == entries  # nothing was applied again
+
+
+def test_late_rows_of_an_applied_day_arrive(spark, tiny_dir, work_dir):
+    orders = load_table(spark, tiny_dir, "car_orders").where("loaded_at < '2018-05-01'").cache()
+    early = orders.where("hour(loaded_at) < 15")  # the feed as it was when the first run started
+    assert ingest.apply_load_days(early, work_dir).count() == early.select("order_id").distinct().count()
+    final = ingest.apply_load_days(orders, work_dir)
+    assert sorted(final.collect()) == sorted(ingest.merge_latest(orders.limit(0), orders).collect())
+
+
+def made_up_orders(spark, ids, day):
+    row = {f.name: None for f in SCHEMAS["car_orders"]}
+    rows = [tuple({**row, "order_id": str(i), "quantity": day, "loaded_at": dt.datetime(2020, 1, day)}.values()) for i in ids]
+    return spark.createDataFrame(rows, SCHEMAS["car_orders"])
+
+
+def test_merge_rewrites_only_touched_parts(spark, work_dir):
+    table = KeyedTable(spark, work_dir, SCHEMAS["car_orders"], "order_id", "loaded_at", parts=8)
+    assert table.merge(made_up_orders(spark, range(200), 1), {"a": 200}) == list(range(8))
+    files = {p: set(os.listdir(f"{work_dir}/rows/{p}")) for p in os.listdir(f"{work_dir}/rows") if p.startswith("part=")}
+    touched = table.merge(made_up_orders(spark, [7, 1_000], 2), {"b": 2})
+    assert 0 < len(touched) <= 2
+    for p, before in files.items():
+        assert (set(os.listdir(f"{work_dir}/rows/{p}")) == before) == (int(p[5:]) not in touched)
+    rows = {r.order_id: r.quantity for r in table.read().collect()}
+    assert len(rows) == 201 and rows["7"] == rows["1000"] == 2 and rows["8"] == 1
+
+
+def test_stopped_merge_is_completed(spark, work_dir, monkeypatch):
+    table = KeyedTable(spark, work_dir, SCHEMAS["car_orders"], "order_id", "loaded_at")
+    table.merge(made_up_orders(spark, range(50), 1), {"a": 50})
+
+    def stop(*_):
+        raise KeyboardInterrupt
+    with monkeypatch.context() as patched:
+        patched.setattr(KeyedTable, "_put_in_place", stop)
+        with pytest.raises(KeyboardInterrupt):
+            table.merge(made_up_orders(spark, range(40, 60), 2), {"b": 20})
+    opened = KeyedTable(spark, work_dir, SCHEMAS["car_orders"], "order_id", "loaded_at")
+    assert opened.applied == {"a": 50, "b": 20}
+    assert sorted(r.quantity for r in opened.read().collect()) == [1] * 40 + [2] * 20
 
 
 def test_merge_is_idempotent(spark, sf_dir):

@@ -7,7 +7,7 @@ table and report on the feed's quality.
 
 from __future__ import annotations
 
-import json
+import datetime as dt
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,10 +15,12 @@ from pyspark.sql import functions as F
 
 from torquelens.operators.versions import latest_per_key
 from torquelens.session import scratch_path
+from torquelens.sources.keyed_table import KeyedTable
 from torquelens.sources.tables import SCHEMAS, load_table, table_path
 
 ORDER_COLUMNS = tuple(f.name for f in SCHEMAS["car_orders"].fields)
 _DAY_MICROS = 86_400_000_000
+BACKFILL_DAYS = 30
 
 
 def utc_day(ts: F.Column | str) -> F.Column:
@@ -102,80 +104,32 @@ def merge_latest(target: DataFrame, batch: DataFrame, key: str = "order_id",
     return latest_per_key(target.unionByName(batch), key, version)
 
 
-def _read_progress(spark: SparkSession, target_dir: str) -> dict | None:
-    """The last commit record of an upsert run, or None before the first commit."""
-    log = f"{target_dir}/_progress"
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    path = jvm.org.apache.hadoop.fs.Path(log)
-    fs = path.getFileSystem(conf)
-    if not fs.exists(path):
-        return None
-    records = spark.read.json(log).collect()
-    if not records:
-        return None
-    best = max(records, key=lambda r: r["version"])
-    return best.asDict()
-
-
-def _write_progress(spark: SparkSession, target_dir: str, record: dict) -> None:
-    spark.createDataFrame([record]).coalesce(1).write.mode("append").json(f"{target_dir}/_progress")
-
-
-def apply_batches(spark: SparkSession, source: DataFrame, target_dir: str,
-                  batch_col: F.Column, days_per_commit: int = 1,
-                  stop_after: int | None = None) -> DataFrame:
-    """Apply ``source`` to a keyed target table batch by batch in batch order.
-
-    Batches are the distinct values of ``batch_col`` (load days), applied in
-    ascending order with :func:`merge_latest`. Each commit merges up to
-    ``days_per_commit`` consecutive batches, writes a new version of the
-    target under ``target_dir`` and then appends a progress record with the
-    last batch applied. A run restarted after a stop reads the record, loads
-    that version and continues with the next batch, so no batch is applied
-    twice (and re-applying one would change nothing). ``stop_after`` ends the
-    run after that many commits, as an interrupted run would.
-
-    Only the list of batch keys (one value per load day) reaches the driver.
+def apply_load_days(orders: DataFrame, target_dir: str, days_per_commit: int = 1,
+                    stop_after: int | None = None) -> DataFrame:
+    """Merge the order feed into a keyed table, load day by load day (UTC), and return the table.
+
+    Days are applied in order. Each commit merges ``days_per_commit`` of them and
+    records how many rows each had; a run that starts again goes on with the days
+    that are missing or have got more rows since, so late arrivals of a day are
+    not lost and nothing else is applied twice. One day a commit suits a daily
+    run; a backfill of years is quicker with more. ``stop_after`` ends the run
+    after so many commits. One number per load day reaches the driver.
     """
-    batched = source.withColumn("__batch", batch_col)
-    days = [r["__batch"] for r in
-            batched.select("__batch").distinct().orderBy("__batch").collect()]
-    progress = _read_progress(spark, target_dir)
-    version = progress["version"] if progress else 0
-    last = progress["last_batch"] if progress else None
-    schema = source.schema
-    if progress:
-        target = spark.read.schema(schema).parquet(f"{target_dir}/v{version:06d}")
-    else:
-        target = spark.createDataFrame([], schema)
-    pending = [d for d in days if last is None or str(d) > last]
-    commits = 0
-    for start in range(0, len(pending), days_per_commit):
-        if stop_after is not None and commits >= stop_after:
-            break
-        chunk = pending[start:start + days_per_commit]
-        batch = (batched.where(F.col("__batch").between(chunk[0], chunk[-1]))
-                        .drop("__batch"))
-        version += 1
-        merged = merge_latest(target, batch)
-        merged.write.mode("overwrite").parquet(f"{target_dir}/v{version:06d}")
-        _write_progress(spark, target_dir, {"version": version, "last_batch": str(chunk[-1])})
-        target = spark.read.schema(schema).parquet(f"{target_dir}/v{version:06d}")
-        commits += 1
-    return target
-
-
-def orders_upsert_batches_job(spark: SparkSession, base_dir: str,
-                              target_dir: str | None = None) -> DataFrame:
-    """Merge the order feed into a keyed table by load day; return the final table."""
-    target_dir = target_dir or scratch_path(spark, "orders_upsert")
-    orders = load_table(spark, base_dir, "car_orders")
-    n_days = orders.select(utc_day("loaded_at")).distinct().count()
-    # Commit about sixteen times over the whole history; each commit still
-    # applies its days in order and records the last one.
-    per_commit = max(1, -(-n_days // 16))
-    return apply_batches(spark, orders, target_dir, utc_day("loaded_at"), per_commit)
+    table = KeyedTable(orders.sparkSession, target_dir, SCHEMAS["car_orders"], "order_id", "loaded_at")
+    found = orders.groupBy(utc_day("loaded_at").alias("day")).agg(F.count(F.lit(1)).alias("n")).orderBy("day").collect()
+    pending = [(r["day"], r["n"]) for r in found if table.applied.get(str(r["day"])) != r["n"]]
+    for at in range(0, len(pending), days_per_commit)[:stop_after]:
+        days = dict(pending[at:at + days_per_commit])
+        start = dt.datetime.combine(min(days), dt.time(), dt.UTC)
+        end = dt.datetime.combine(max(days), dt.time(), dt.UTC) + dt.timedelta(days=1)
+        batch = orders.where((F.col("loaded_at") >= F.lit(start)) & (F.col("loaded_at") < F.lit(end)))
+        table.merge(batch, {str(day): n for day, n in days.items()})
+    return table.read()
+
+
+def orders_upsert_batches_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Merge the whole order feed into a new keyed table, a month of load days a commit; return the table."""
+    return apply_load_days(load_table(spark, base_dir, "car_orders"), scratch_path(spark, "orders_upsert"), BACKFILL_DAYS)
 
 
 # --------------------------------------------------------------------------- checks
@@ -276,8 +230,3 @@ TABLE_SHAPES_SQL = " UNION ALL ".join(
     f"SELECT '{n}' AS table_name, count(*)::BIGINT AS row_count, "
     f"(SELECT count(*) FROM (DESCRIBE {n}))::INTEGER AS column_count FROM {n}"
     for n in SHAPE_TABLES)
-
-
-def progress_record(spark: SparkSession, target_dir: str) -> str:
-    """The last progress record of an upsert target, as JSON text (for operators)."""
-    return json.dumps(_read_progress(spark, target_dir))
