@@ -39,6 +39,7 @@ def texts() -> list:
     rows += [made_up_words(rng, 40) + " " + shared + " " + made_up_words(rng, 30) for _ in range(4)]
     rows += [made_up_words(rng, 3000), made_up_words(rng, 80) + "\n" + base[:300] + "\n" + made_up_words(rng, 9)]
     rows += [None, "", " \n\t", "word", "word", "a b c", "12 34 !!", "ää öö\nüü ß 日本語", "x" * 900, "ab" * 300]
+    rows += ["ends<|endoftext|>here", "<|startoftext|> <|endoftext|", "one\r\n\r\ntwo\r\n\r\n\t\nthree"]
     rows += ["same line of some length here\nother " + made_up_words(rng, 5) for _ in range(3)]
     return rows
 
@@ -155,6 +156,25 @@ def check_passages(rows, found):
         (str(r["doc_id"]), r["n_bytes"], r["n_removed"], r["n_spans"], r["kept_sha256"]) for r in found)
 
 
+def test_long_texts_are_read_in_windows():
+    rng = random.Random(9)
+    texts = ["".join(rng.choice("abcé日𝄞 ") for _ in range(n)) for n in (0, 3, 900, 40, 5000, 1, 203)]  # made-up text
+    data = np.frombuffer("".join(texts).encode(), np.uint8)
+    offsets = np.cumsum([0, *(len(t.encode()) for t in texts)])
+
+    def counts(windows):
+        found = Counter()
+        for lo, _, *window in windows:
+            for order, (buckets, begin, end) in enumerate(language._grams(*window)):
+                for row, (a, b) in enumerate(zip(begin, end, strict=True)):
+                    found.update((lo + row, order, k) for k in buckets[a:b].tolist())
+        return found
+    whole = counts(language._windows(data, offsets, 10 ** 6))
+    assert sum(n for (_, order, _), n in whole.items() if order == 2) == sum(max(0, len(t) - 2) for t in texts)
+    for limit in (100, 101, 102, 103, 997):
+        assert counts(language._windows(data, offsets, limit)) == whole
+
+
 def test_repeated_passages_match_brute_force(spark, tiny_dir, documents, nothing, monkeypatch):
     check_passages(documents.collect(), repeated_passages.documents_without_repeats(documents).collect())
     table = spark.read.parquet(f"{tiny_dir}/documents.parquet")
@@ -306,7 +326,7 @@ def test_scores_of_documents(documents, nothing):
 def test_rare_words_are_joined(spark, tiny_dir, monkeypatch):
     table = spark.read.parquet(f"{tiny_dir}/documents.parquet")
     whole = {r["doc_id"]: r for r in maxent.document_scores(table).collect()}
-    monkeypatch.setattr(maxent, "FREQUENT_WORDS", 50)
+    monkeypatch.setattr(maxent, "frequent_words", lambda counts, find=maxent.frequent_words: find(counts, 50))
     for r in maxent.document_scores(table).collect():
         assert r["n_known"] == whole[r["doc_id"]]["n_known"]
         assert abs(r["base_score"] - whole[r["doc_id"]]["base_score"]) < 1e-6
@@ -314,12 +334,48 @@ def test_rare_words_are_joined(spark, tiny_dir, monkeypatch):
     assert sum(r["score"] for r in test) > sum(r["base_score"] for r in test)
 
 
+def test_scores_follow_from_weights_and_counts(spark, monkeypatch):
+    """Word by word, with made-up weights: the class by two choices, then the word by its share of the class."""
+    rng = np.random.default_rng(4)
+    weights = rng.normal(size=(maxent.FEATURES, maxent.WAYS)).astype(np.float32)
+    monkeypatch.setattr(maxent, "fit_classes", lambda texts, prior: weights)
+    words = "alpha beta gamma delta"
+    texts = [" ".join(rng.choice(words.split(), size=int(n))) for n in rng.integers(0, 30, 40)] + [f"{words} unseen"]
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r["doc_id"]: r["score"] for r in maxent.score_texts(table, F.col("doc_id") == 40).collect()}
+
+    def read(text):
+        data = np.frombuffer(text.encode(), np.uint8)
+        return maxent.tokens(data, np.array([0, len(data)]))
+    counts, kinds = Counter(), {}
+    for text in texts[:-1]:
+        for word, kind in zip(*(x.tolist() for x in read(text)[:2]), strict=True):
+            counts[word] += 1
+            kinds[word] = kind
+    sizes = [0.1 + sum(n + 0.1 for w, n in counts.items() if kinds[w] == k) for k in range(maxent.CLASSES)]
+    for doc, text in enumerate(texts):
+        word, cls, owner = read(text)
+        context, score = maxent.features(word, cls, owner), 0.0
+        for i, (w, kind) in enumerate(zip(word.tolist(), cls.tolist(), strict=True)):
+            low, width = 0, maxent.CLASSES
+            for node in (0, 1 + kind // 16):
+                width //= 16
+                shares = [sum(sizes[low + c * width:low + (c + 1) * width]) for c in range(16)]
+                rows = [(int(h) * int(maxent._NODE_FACTORS[node]) >> 48) % 2 ** 16 for h in context[:, i]]
+                odds = [share * math.exp(sum(float(weights[r, c]) for r in rows)) for c, share in enumerate(shares)]
+                pick = (kind - low) // width
+                score += math.log10(odds[pick] / sum(odds))
+                low += pick * width
+            score += math.log10((counts[w] + 0.1) / sizes[kind])
+        assert abs(found[doc] - score) < 1e-3 * max(1, abs(score))
+
+
 def test_all_training_texts_are_fitted(spark, monkeypatch):
     fitted = []
 
     def fit(texts, prior):
         fitted.append((texts.count(), texts.rdd.getNumPartitions()))
-        return np.zeros((maxent.FEATURES, maxent.CLASSES), np.float32)
+        return np.zeros((maxent.FEATURES, maxent.WAYS), np.float32)
 
     monkeypatch.setattr(maxent, "fit_classes", fit)
     monkeypatch.setattr(maxent, "FIT_TASK_TOKENS", 4000, raising=False)
@@ -332,7 +388,6 @@ def test_packing_is_gapless_and_tight(documents, nothing, texts):
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
-    tokenizer.encode_special_tokens = True
     rows = packing.packed_documents(documents).collect()
     ids = {i: [*tokenizer.encode(t or "", add_special_tokens=False).ids, 0] for i, t in enumerate(texts)}
     for r in rows:
