@@ -20,6 +20,7 @@ from torquelens.session import scratch_path, ship_package
 
 SEQUENCE_TOKENS = 2048
 SHARD_SEQUENCES = 8192
+ZSTD_LEVEL = 9
 
 
 def permuted(index: np.ndarray, n: int, key: int, rounds: int = 4) -> np.ndarray:
@@ -110,19 +111,21 @@ def write_shards(sequences: DataFrame, folder: str, pad: int, key: int = 1, leng
     """
     spark = sequences.sparkSession
     ship_package(spark)
-    rows = stored(sequences.withColumn("row", F.monotonically_increasing_id()), "sequences")
+    rows = stored(sequences.withColumn("row", F.monotonically_increasing_id()), "sequences", ZSTD_LEVEL)
     part = F.shiftright("row", 33)
     sizes = rows.groupBy(part.alias("part")).agg(F.count(F.lit(1)).alias("n")).toPandas().sort_values("part")
     total = int(sizes["n"].sum())
     starts = dict(zip(sizes["part"].tolist(), (sizes["n"].cumsum() - sizes["n"]).tolist()))
 
     def number(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        codec = pa.Codec("zstd", compression_level=ZSTD_LEVEL)  # the shuffle's own codec hardly shrinks ids
         for batch in batches:
             row = batch.column(3).to_numpy()
             at = np.array([starts[int(p)] for p in row >> 33], np.int64) + (row & ((1 << 33) - 1))
             slot = permuted(at, total, key)
             yield pa.RecordBatch.from_arrays(
-                [*batch.columns[:3], pa.array(slot), pa.array(slot // per_shard)],
+                [*batch.columns[:2], pa.array([codec.compress(ids, asbytes=True) for ids in batch.column(2).to_pylist()], pa.binary()), pa.array(slot),
+                 pa.array(slot // per_shard)],
                 ["doc_ids", "n_tokens", "ids", "slot", "shard"])
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -137,7 +140,8 @@ def write_shards(sequences: DataFrame, folder: str, pad: int, key: int = 1, leng
 
         for batch in batches:
             crc = []
-            for ids, at in zip(batch.column(2).to_pylist(), batch.column(4).to_pylist()):
+            for packed, n, at in zip(*(batch.column(i).to_pylist() for i in (2, 1, 4)), strict=True):
+                ids = pa.decompress(packed, 2 * n, codec="zstd", asbytes=True)
                 if at != shard:
                     close()
                     shard, name = at, f"{root}/.{at:08d}-{uuid.uuid4().hex}"
@@ -153,7 +157,7 @@ def write_shards(sequences: DataFrame, folder: str, pad: int, key: int = 1, leng
 
     dealt = (rows.select("doc_ids", "n_tokens", "ids", "row")
              .mapInArrow(number, "doc_ids array<long>, n_tokens int, ids binary, slot long, shard long")
-             .repartition(max(1, -(-total // per_shard)), "shard").sortWithinPartitions("slot"))
+             .repartitionById(max(1, -(-total // per_shard)), F.col("shard").cast("int")).sortWithinPartitions("slot"))
     written = stored(dealt.mapInArrow(
         write, "slot long, shard long, offset long, n_tokens int, ids_crc32 long, doc_ids array<long>"), "shard-index")
     store, root = _filesystem(folder)
