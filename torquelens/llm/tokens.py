@@ -35,7 +35,8 @@ class WordTokenizer:
     No token crosses a blank or line break, so a text's ids are its words' ids
     in a row. Each distinct word, and each distinct piece of a word, is encoded
     once and remembered, up to ``CACHE_WORDS`` of either; most words of a corpus
-    are a few frequent ones.
+    are a few frequent ones. A text that spells out a special token goes through
+    the tokenizer as a whole, as it may stand inside a word.
     """
 
     def __init__(self, path: str):
@@ -47,6 +48,8 @@ class WordTokenizer:
         split = steps["pre_tokenizer"]["pretokenizers"][0]
         if split["type"] != "Split" or r"\s" not in split["pattern"]["Regex"]:
             raise ValueError(f"{path} doesn't drop white space before encoding")
+        self._whole = tokenizer
+        self._special = regex.compile("|".join(regex.escape(t["content"]) for t in steps["added_tokens"]) or "(?!)").search
         self._tokenize = tokenizer.model.tokenize
         self._normalize = tokenizer.normalizer.normalize_str
         self._lower = any(step["type"] == "Lowercase" for step in steps["normalizer"]["normalizers"])
@@ -70,6 +73,8 @@ class WordTokenizer:
 
     def encode(self, text: str) -> bytes:
         """The text's ids, in order, as the bytes of an array."""
+        if self._special(text):
+            return np.array(self._whole.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
         for known in (self._words, self._parts):
             if len(known) > CACHE_WORDS:
                 known.clear()
