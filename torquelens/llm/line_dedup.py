@@ -12,6 +12,9 @@ SHINGLE_CHARS = 12
 SIGNATURE = 4
 MIN_SIMILARITY = 0.8
 PARITY_LONGS = 4
+# What a blank line may hold: tab to carriage return, space, next line, and the Unicode space separators.
+WHITE_SPACE = "".join(map(chr, [*range(9, 14), 32, 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F,
+                                0x205F, 0x3000]))
 
 
 def _shingles(line: Column) -> Column:
@@ -45,7 +48,9 @@ def _parity_bits(shingles: Column) -> Column:
 
 
 def _document_key(doc_id: str, text: str) -> Column:
-    return F.unhex(F.md5(F.concat_ws("\n", F.col(doc_id).cast("string"), F.col(text))))
+    """A key of id and text; the id's length goes first, so that no null id can pass for another document."""
+    known = F.col(doc_id).cast("string")
+    return F.unhex(F.md5(F.concat_ws("\n", F.coalesce(F.length(known), F.lit(-1)).cast("string"), known, F.col(text))))
 
 
 def remove_repeated_lines(documents: DataFrame, doc_id: str = "doc_id", text: str = "text",
@@ -59,22 +64,22 @@ def remove_repeated_lines(documents: DataFrame, doc_id: str = "doc_id", text: st
     line kept is that of the smallest doc_id, then the first in its text.
 
     Returns the input's columns with the remaining lines in ``text``, and
-    n_lines and n_removed. Blank lines stay. Null and empty texts are returned
+    n_lines and n_removed. Blank lines, of whatever white space, stay. Null and empty texts are returned
     as they are. Rows with equal id and text are one document: they get equal
     results. Input columns named n_lines or n_removed are replaced.
     """
     lines = (documents.select(F.col(doc_id).alias("doc_id"), _document_key(doc_id, text).alias("doc"),
                               F.posexplode(F.split(F.col(text), "\n")).alias("pos", "line"))
-             .withColumn("line", F.trim("line")).where("line <> ''"))
+             .withColumn("line", F.trim("line", F.lit(WHITE_SPACE))).where("line <> ''"))
     item = F.unhex(F.md5("line")).alias("item")
     places = stored(lines.select("doc_id", "doc", "pos", item,
                                  F.slice(F.sort_array(_shingles(F.col("line"))), 1, SIGNATURE).alias("signature")),
                     "lines")
-    distinct = places.groupBy("item").agg(F.first("signature").alias("signature"))
+    distinct = places.select("item", "signature").distinct()
     shared = shared_buckets(distinct.select("item", F.explode(F.array_distinct(_buckets(F.col("signature")))).alias("bucket")))
     candidates = shared.select("item").distinct()
-    sets = stored(lines.select(item, "line").join(candidates, "item", "left_semi").groupBy("item")
-                  .agg(F.first("line").alias("line")).select("item", _shingles(F.col("line")).alias("set")), "line-sets")
+    sets = stored(lines.select(item, "line").join(candidates, "item", "left_semi").distinct()
+                  .select("item", _shingles(F.col("line")).alias("set")), "line-sets")
 
     def verify(pairs: DataFrame) -> DataFrame:
         common = F.size(F.array_intersect("set_a", "set_b"))
