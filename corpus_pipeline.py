@@ -15,9 +15,14 @@ from torquelens.llm.storage import stored
 
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents without a determinable language, such as texts without a letter."""
-    found = language.identify(docs, language.fit(docs), lang_pred="__lang", score="__score")
-    return found.where(F.col("__lang") != language.UNDETERMINED).drop("__lang", "__score")
+    """Drop texts without a letter, which are in no language, and name the language where ``lang`` is null.
+
+    If no document has a language to learn from, ``lang`` stays as it is.
+    """
+    lettered = docs.where(language.has_letters(F.col("text")))
+    found = language.identify(lettered.select(F.struct(*docs.columns).alias("row"), "text"), language.fit(docs), keep=["row"])
+    named = F.coalesce("row.lang", F.nullif("lang_pred", F.lit(language.UNDETERMINED)))
+    return found.select(*(named.alias(c) if c == "lang" else F.col("row")[c].alias(c) for c in docs.columns))
 
 
 def unrepeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

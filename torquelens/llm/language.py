@@ -16,10 +16,32 @@ from torquelens.session import ship_package
 BUCKETS = 1 << 15
 ORDERS = (1, 2, 3)
 UNDETERMINED = "und"
+WINDOW_BYTES = 500_000
 
 
-def _grams(data: np.ndarray, offsets: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """For each order: the bucket of every n-gram, and each text's first and last position + 1."""
+def _windows(data: np.ndarray, offsets: np.ndarray, limit: int = WINDOW_BYTES) -> Iterator[tuple]:
+    """Rows [lo, hi) with their bytes, at most about ``limit`` at a time: (lo, hi, bytes, offsets, overlap).
+
+    A longer text comes in several windows. Each but the last ends with as many
+    characters of the next, ``overlap``, as an n-gram that starts before them needs.
+    """
+    for lo, hi in pieces(offsets, limit):
+        at, end = offsets[lo], offsets[hi]
+        while end - at > limit:
+            leads = at + limit + np.flatnonzero((data[at + limit:at + limit + 4 * max(ORDERS)] & 0xC0) != 0x80)
+            if len(leads) < max(ORDERS) or leads[max(ORDERS) - 1] >= end:
+                break
+            part = data[at:leads[max(ORDERS) - 1]]
+            yield lo, hi, part, np.array([0, len(part)]), max(ORDERS) - 1
+            at = leads[0]
+        yield lo, hi, data[at:end], np.maximum(offsets[lo:hi + 1] - at, 0), 0
+
+
+def _grams(data: np.ndarray, offsets: np.ndarray, overlap: int = 0) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """For each order: the bucket of every n-gram, and each text's first and last position + 1.
+
+    No n-gram starts in the last ``overlap`` characters.
+    """
     chars = np.frombuffer(data.tobytes().decode("utf-8", "replace").encode("utf-32-le"), np.uint32)
     leads = np.concatenate([[0], np.cumsum((data & 0xC0) != 0x80)])
     begin, end = leads[offsets[:-1]], leads[offsets[1:]]
@@ -32,10 +54,11 @@ def _grams(data: np.ndarray, offsets: np.ndarray) -> Iterator[tuple[np.ndarray,
             key = key[:-1] * np.uint64(0x9E3779B97F4A7C15) + code[order - 1:]
         if order in ORDERS:
             hashed = key * np.uint64(0xD6E8FEB86659FD93)
-            yield (hashed >> np.uint64(64 - 15)).astype(np.int64), begin, np.maximum(end - order + 1, begin)
+            yield (hashed >> np.uint64(64 - 15)).astype(np.int64), begin, np.maximum(end - max(order - 1, overlap), begin)
 
 
-def _letters(text: Column) -> Column:
+def has_letters(text: Column) -> Column:
+    """Whether a text has a letter of any script; false for null."""
     return F.coalesce(text.rlike(r"\p{L}"), F.lit(False))
 
 
@@ -64,9 +87,8 @@ def fit(labelled: DataFrame, text: str = "text", lang: str = "lang", smoothing:
             data, offsets = text_buffers(batch.column(0))
             labels = np.array(batch.column(1).to_pylist(), dtype=object)
             names, codes = np.unique(labels.astype(str), return_inverse=True)
-            for lo, hi in pieces(offsets):
-                part, ends = data[offsets[lo]:offsets[hi]], offsets[lo:hi + 1] - offsets[lo]
-                for buckets, begin, end in _grams(part, ends):
+            for lo, hi, *window in _windows(data, offsets):
+                for buckets, begin, end in _grams(*window):
                     owner = np.repeat(codes[lo:hi], end - begin)
                     at = np.repeat(begin - np.concatenate([[0], np.cumsum(end - begin)[:-1]]), end - begin)
                     keys = owner * BUCKETS + buckets[at + np.arange(len(at))]
@@ -113,15 +135,15 @@ def identify(documents: DataFrame, model: LanguageModel, text: str = "text", lan
             lettered = batch.column(len(kept) + 1).to_numpy(zero_copy_only=False).astype(bool)
             best = np.full(batch.num_rows, len(languages))
             sure = np.zeros(batch.num_rows)
-            for lo, hi in pieces(offsets) if languages else ():
-                joint = np.tile(prior, (hi - lo, 1))
-                part, ends = data[offsets[lo]:offsets[hi]], offsets[lo:hi + 1] - offsets[lo]
-                for buckets, begin, end in _grams(part, ends):
-                    for k in range(len(languages)):
-                        total = np.concatenate([[0.0], np.cumsum(weights[k][buckets], dtype=np.float64)])
-                        joint[:, k] += total[end] - total[begin]
-                best[lo:hi] = joint.argmax(axis=1)
-                sure[lo:hi] = 1 / np.exp(joint - joint.max(axis=1, keepdims=True)).sum(axis=1)
+            if languages:
+                joint = np.tile(prior, (batch.num_rows, 1))
+                for lo, hi, *window in _windows(data, offsets):
+                    for buckets, begin, end in _grams(*window):
+                        for k in range(len(languages)):
+                            total = np.concatenate([[0.0], np.cumsum(weights[k][buckets], dtype=np.float64)])
+                            joint[lo:hi, k] += total[end] - total[begin]
+                best = joint.argmax(axis=1)
+                sure = 1 / np.exp(joint - joint.max(axis=1, keepdims=True)).sum(axis=1)
             best[~lettered], sure[~lettered] = len(languages), 0.0
             yield pa.RecordBatch.from_arrays(
                 [*(batch.column(i) for i in range(len(kept))), pa.array(names[best], pa.string()), pa.array(sure)],
@@ -130,7 +152,7 @@ def identify(documents: DataFrame, model: LanguageModel, text: str = "text", lan
     schema = StructType([*(documents.schema[c] for c in kept), StructField(lang_pred, StringType()),
                          StructField(score, DoubleType())])
     inputs = documents.select(*[F.col(f"`{c}`") for c in kept], F.lower(F.col(text)).alias("__lower"),
-                              _letters(F.col(text)).alias("__letters"))
+                              has_letters(F.col(text)).alias("__letters"))
     return inputs.mapInArrow(predict, schema)
 
 
