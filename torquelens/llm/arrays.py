@@ -86,7 +86,7 @@ def word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...]
     if len(data) == 0:
         return np.zeros(0, np.uint64), *[np.zeros(0, np.int64)] * 3
     if not _POWERS or len(_POWERS[0][0]) < len(data):
-        _POWERS[:] = [_powers(max(len(data), PIECE_BYTES))]
+        _POWERS[:] = [_powers(max(len(data), 1 << 20))]
     up, down = _POWERS[0]
     word = ~_SPACE[data]
     begins = word.copy()

@@ -18,6 +18,7 @@ WORDS = 5
 MIN_SIMILARITY = 0.8
 BANDS, ROWS = 24, 5
 PARITY_LONGS = 16
+PIECE_BYTES = 1_000_000  # a worker's arrays take some hundred times the text they come from
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -123,7 +124,7 @@ def near_duplicate_groups(documents: DataFrame, doc_id: str = "doc_id", text: st
             bands = np.zeros((batch.num_rows, BANDS), np.uint64)
             parity = np.zeros((batch.num_rows, PARITY_LONGS), np.int64)
             sizes = np.zeros(batch.num_rows, np.int64)
-            for lo, hi in pieces(offsets):
+            for lo, hi in pieces(offsets, PIECE_BYTES):
                 texts, shingles, counts = shingle_counts(data[offsets[lo]:offsets[hi]], offsets[lo:hi + 1] - offsets[lo], words)
                 values = bag_signatures(texts, shingles, counts, hi - lo, BANDS * ROWS).view(np.uint64)
                 band = np.tile(np.arange(1, BANDS + 1, dtype=np.uint64) * _STEP, (hi - lo, 1))
@@ -148,7 +149,7 @@ def near_duplicate_groups(documents: DataFrame, doc_id: str = "doc_id", text: st
         for batch in batches:
             linked = np.zeros(batch.num_rows, bool)
             (left, a), (right, b) = text_buffers(batch.column(2)), text_buffers(batch.column(3))
-            for lo, hi in pieces(a + b):
+            for lo, hi in pieces(a + b, PIECE_BYTES):
                 sides = [shingle_counts(x[o[lo]:o[hi]], o[lo:hi + 1] - o[lo], words) for x, o in ((left, a), (right, b))]
                 pair, shingle, count = (np.concatenate(x) for x in zip(*sides))
                 order = np.lexsort((shingle, pair))

@@ -8,7 +8,7 @@ import struct
 
 import numpy as np
 
-CACHE_WORDS = 400_000
+CACHE_WORDS = 250_000
 # The split pattern published with the byte-level rank files.
 RANK_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
