@@ -16,6 +16,10 @@ CURRENT_SQL = """SELECT * FROM car_orders
 QUALIFY row_number() OVER (PARTITION BY order_id ORDER BY loaded_at DESC) = 1"""
 
 
+DAILY_SQL = f"""SELECT order_date, count(*) AS orders,
+  coalesce(sum(quantity * vehicle_price), 0)::DECIMAL(38,2) AS revenue FROM ({CURRENT_SQL}) GROUP BY order_date"""
+
+
 def _land(df, folder, col, parts, upto):
     """Write rows into ``parts`` files by ``col`` quantile, the first ``upto`` of them."""
     ts = df.select(F.unix_micros(col).alias("__t"), *df.columns)
@@ -43,6 +47,8 @@ def test_order_stream_batches_and_restart(spark, sf_dir, work_dir):
     fm = so.read_aggregate(spark, out, "feedback_mix", so.FEEDBACK_SCHEMA).where("total_orders > 0")
     want = sales.feedback_mix(sales.SalesTables.load(spark, sf_dir)).select(*so.FEEDBACK_SCHEMA.fieldNames())
     assert sorted(map(tuple, fm.collect())) == sorted(map(tuple, want.collect()))
+    daily = so.read_aggregate(spark, out, "daily_revenue", so.DAILY_SCHEMA).where("orders > 0")
+    assert_same_rows(daily.select("order_date", "orders", "revenue"), DAILY_SQL, sf_dir)
 
 
 def test_ticket_stream_equals_batch_table(spark, sf_dir, work_dir):
