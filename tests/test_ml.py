@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from torquelens.operators import classifiers as clf
 from torquelens.operators import clustering as cl
 from torquelens.operators import pca
 from torquelens.plans import segmentation as sg
@@ -205,3 +206,28 @@ def test_segment_box_stats(spark, tiny_dir):
     x = np.array([p.features for p in sg.car_points(load_table(spark, tiny_dir, "car_names"),
                                                     load_table(spark, tiny_dir, "car_specs")).collect()])
     _check_solution(x, centres, [next(r.cars for r in rows if r.cluster == k) for k in range(5)])
+
+
+def numbers_collected(job, df, monkeypatch):
+    """How many numbers of arrays the job collects."""
+    seen, collect = [], type(df).collect
+
+    def counted(self):
+        rows = collect(self)
+        seen.extend(len(v) for r in rows for v in r if isinstance(v, list))
+        return rows
+    with monkeypatch.context() as patched:
+        patched.setattr(type(df), "collect", counted)
+        job()
+    return sum(seen)
+
+
+def spread_points(spark, parts):
+    return spark.range(0, 400, 1, parts).selectExpr(
+        "id", "array(id % 7 / 7D, id % 11 / 11D) AS features", "if(id % 7 > 3, 'high', 'low') AS class")
+
+
+def test_svm_fit_collects_the_same_from_more_tasks(spark, monkeypatch):
+    few, many = (numbers_collected(lambda: clf.ls_svm_fit(df, "class", "rbf", 1.0, 2, 0.1), df, monkeypatch)
+                 for df in (spread_points(spark, 2), spread_points(spark, 12)))
+    assert 0 < many == few
