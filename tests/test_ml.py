@@ -231,3 +231,12 @@ def test_svm_fit_collects_the_same_from_more_tasks(spark, monkeypatch):
     few, many = (numbers_collected(lambda: clf.ls_svm_fit(df, "class", "rbf", 1.0, 2, 0.1), df, monkeypatch)
                  for df in (spread_points(spark, 2), spread_points(spark, 12)))
     assert 0 < many == few
+
+
+def test_grid_search_collects_the_same_from_more_tasks(spark, monkeypatch):
+    found = []
+    for tasks in (2, 12):
+        monkeypatch.setattr(clf, "stratified_folds", lambda df, *_, n=tasks: df.selectExpr("*", "int(id % 5) AS fold").repartition(n))
+        df = spread_points(spark, tasks)
+        found.append(numbers_collected(lambda: clf.grid_search(df, "id", "class", 2, grid=[("linear", 1.0, None)]), df, monkeypatch))
+    assert 0 < found[0] == found[1]
