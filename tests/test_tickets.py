@@ -292,3 +292,10 @@ def test_enriched_table_is_written_with_unparsed_answers(spark, tiny_dir, work_d
     assert written.count() == tk.ticket_intake(t).count()
     unparsed = spark.read.parquet(f"{work_dir}/unparsed").collect()
     assert unparsed and all(r.stage in tk.JSON_STAGES and not parse(r.raw)[0] for r in unparsed)
+
+
+def test_model_calls_take_arrow_batches(spark):
+    called = generate(spark.createDataFrame([("a",)], "prompt string"), "prompt", lambda: lambda prompts, **_: prompts)
+    plan = called._jdf.queryExecution().executedPlan().toString()
+    assert "MapInArrow" in plan and "MapInPandas" not in plan  # no pandas copy of each batch in every worker
+    assert called.first()["error"] is None

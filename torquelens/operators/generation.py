@@ -15,6 +15,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -43,11 +44,11 @@ def generate(df: DataFrame, prompt_col: str, backend: Backend, params: dict | No
 
     def run(batches):
         model = backend()
-        for pdf in batches:
+        for batch in batches:
             completions, errors = [], []
-            prompts = pdf[prompt_col].tolist()
+            prompts = batch.column(prompt_col)
             for start in range(0, len(prompts), batch_size):
-                chunk = [(p or "") + STOP_MARKER for p in prompts[start:start + batch_size]]
+                chunk = [(p or "") + STOP_MARKER for p in prompts.slice(start, batch_size).to_pylist()]
                 try:
                     out = list(model(chunk, **params))
                     if len(out) != len(chunk):
@@ -62,7 +63,8 @@ def generate(df: DataFrame, prompt_col: str, backend: Backend, params: dict | No
                         except Exception as exc:
                             completions.append(None)
                             errors.append(f"{type(exc).__name__}: {exc}")
-            yield pdf.assign(completion=completions, error=errors)
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(completions, pa.string()), pa.array(errors, pa.string())],
+                                             schema.names)
 
     ship_package(df.sparkSession)
-    return df.mapInPandas(run, schema)
+    return df.mapInArrow(run, schema)
