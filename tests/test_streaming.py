@@ -63,3 +63,13 @@ def test_ticket_stream_equals_batch_table(spark, sf_dir, work_dir):
     got = st.stream_enriched_tickets(spark, _glob(tl), _glob(cl), out)
     want = tk.ticket_enriched_table(t, c)
     assert sorted(map(tuple, got.collect()), key=str) == sorted(map(tuple, want.collect()), key=str)
+
+
+def test_order_stream_writes_a_few_times_its_input(spark, tiny_dir, work_dir):
+    orders = load_table(spark, tiny_dir, "car_orders").cache()
+    landing, out = os.path.join(work_dir, "landing"), os.path.join(work_dir, "out")
+    _land(orders, landing, "loaded_at", 12, 12)
+    current = so.stream_orders(spark, _glob(landing), out)
+    assert_same_rows(current, CURRENT_SQL, tiny_dir)
+    written = sum(spark.read.parquet(f.path).count() for f in os.scandir(os.path.join(out, "current")))
+    assert written < 4 * orders.count()
