@@ -100,3 +100,18 @@ def test_load_audit(spark, sf_dir):
 
 def test_table_shapes(spark, sf_dir):
     assert_same_rows(ingest.table_shapes(spark, sf_dir), ingest.TABLE_SHAPES_SQL, sf_dir)
+
+
+def test_merges_write_no_more_than_a_few_times_their_rows(spark, work_dir, monkeypatch):
+    table = KeyedTable(spark, work_dir, SCHEMAS["car_orders"], "order_id", "loaded_at", parts=1)
+    written, place = [], KeyedTable._put_in_place
+
+    def counted(self, staged, *how):
+        written.append(self._stored(staged).count())
+        place(self, staged, *how)
+    monkeypatch.setattr(KeyedTable, "_put_in_place", counted)
+    for day in range(1, 17):
+        table.merge(made_up_orders(spark, [*range(10 * day, 10 * day + 10), 5], day), {str(day): 11})
+    assert sum(written) < 4 * 16 * 11
+    rows = {r.order_id: r.quantity for r in table.read().collect()}
+    assert len(rows) == 161 and rows["5"] == 16 and rows["10"] == 1
