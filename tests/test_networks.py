@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from torquelens.operators import classifiers as clf
+from torquelens.operators import dense_networks as dense
 from torquelens.plans import networks as nw
 from torquelens.plans.features import signal_scaled
 from torquelens.sources.tables import load_table
@@ -43,6 +44,33 @@ def test_history_keeps_lowest_validation_loss(scaled):
     assert stop["kept_round"] == kept[0]["round"] and stop["stop_round"] == rows[-1]["round"]
 
 
+def test_gradient_is_the_slope_of_the_loss():
+    rng, sizes = np.random.default_rng(5), (3, 4, 2, 3)
+    x, y, weights = rng.random((6, 3)), rng.integers(0, 3, 6), dense.first_weights(sizes, 1)
+    slope = np.empty_like(weights)
+    dense.gradient(x, y, weights, sizes, slope)
+
+    def loss(w):
+        return -np.log(dense.outputs(x, w, sizes)[-1][np.arange(6), y]).mean()
+    steps = 1e-6 * np.eye(len(weights))
+    assert np.allclose(slope, [(loss(weights + s) - loss(weights - s)) / 2e-6 for s in steps], atol=1e-7)
+
+
+def test_a_training_round_takes_one_job(spark, scaled):
+    train, val = (scaled.where(F.col("split") == s) for s in ("train", "val"))
+    classes = clf.label_index(train, "signal_strength")
+    spark.sparkContext.setJobGroup("rounds", "training rounds")
+    try:
+        rows, model = clf.training_history(train, val, "signal_strength", nw.SIGNAL_DIMS, nw.SIGNAL_WIDE_HIDDEN,
+                                           rounds=20, patience=20, classes=classes)
+        jobs = len(spark.sparkContext.statusTracker().getJobIdsForGroup("rounds"))
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert len(rows) == 20 and jobs < 2 * len(rows)
+    kept, = (r for r in rows if r[5])
+    assert clf.loss_and_accuracy(model.predict(val), "signal_strength", classes) == pytest.approx(kept[3:5], abs=1e-4)
+
+
 def test_early_stopping_on_a_fixed_history(spark):
     vals = [1.0, 0.8, 0.9, 0.7, 0.75, 0.72, 0.71, 0.74, 0.73, 0.6]
     rows = [(i + 1, 0.0, 0.0, v, 0.0, False) for i, v in enumerate(vals)]
