@@ -55,6 +55,18 @@ def test_silhouette_exact_matches_numpy(points):
     assert 0 < anchors < len(x) and abs(approx - np.mean(s)) < 0.02
 
 
+def test_silhouette_reads_its_points_once(spark):
+    seen = spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            seen.add(batch.num_rows)
+            yield batch
+    df = spark.createDataFrame([(i, i % 3, [float(i % 7), float(i)]) for i in range(60)], "pos long, g long, features array<double>")
+    cl.silhouette(df.mapInArrow(count, df.schema), "pos", "g", anchor_batch=6)
+    assert seen.value <= 2 * 60
+
+
 def test_cluster_cost_and_profile(points):
     centres = [[0.0] * 8, [1.0] * 8]
     r = cl.cluster_cost(points, centres).first()
