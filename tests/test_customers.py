@@ -62,3 +62,11 @@ def test_every_level_of_the_cube_adds_up(spark, sf_dir, few):
     levels = cu.sales_cube_job(spark, sf_dir).groupBy("level").agg(F.sum("orders"), F.sum("revenue")).collect()
     assert len(levels) == 16 and len({tuple(r)[1:] for r in levels}) == 1
     assert cu.sales_cube(SalesTables(few.orders.limit(0), few.buyers, few.vehicles)).isEmpty()
+
+
+def test_tasks_of_the_cube_grow_with_the_orders(few, monkeypatch):
+    monkeypatch.setattr(cu, "CUBE_TASK_ORDERS", 1)
+    cube = cu.sales_cube(few)
+    assert "REPARTITION_BY_NUM" in cube._jdf.queryExecution().executedPlan().toString()
+    got = {r.vehicle_maker: (r.orders, r.revenue, r.customers, r.avg_rating) for r in cube.where("level = 'vehicle_maker'").collect()}
+    assert got == {"X": (3, 60, 2, 1.0), "Y": (1, 0, 1, 4.0)}

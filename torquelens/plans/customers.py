@@ -7,6 +7,8 @@ customer as a whole, so no task receives all orders of one customer.
 
 from __future__ import annotations
 
+from itertools import combinations
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -147,25 +149,39 @@ FROM p WHERE next_maker IS NOT NULL GROUP BY vehicle_maker, next_maker
 """
 
 CUBE_DIMENSIONS = ("order_year", "quarter_number", "state", "vehicle_maker")
+CUBE_TASK_ORDERS = 30_000     # orders whose customers one task counts, each on all 16 levels
+
+
+def _cube_levels() -> F.Column:
+    """A row's 16 levels: their names, and the dimensions they are about."""
+    subsets = [s for n in range(len(CUBE_DIMENSIONS) + 1) for s in combinations(CUBE_DIMENSIONS, n)]
+    return F.array(*[F.struct(F.lit(",".join(s) or "total").alias("level"),
+                              *[F.when(F.lit(c in s), F.col(c)).alias(c) for c in CUBE_DIMENSIONS]) for s in subsets])
 
 
 def sales_cube(t: SalesTables) -> DataFrame:
     """Orders, revenue, customers and mean rating for every combination of year, quarter, state and maker, with all subtotals.
 
     ``level`` names the dimensions that a row is about; the others are null there.
+    Customers are dealt to tasks whose number grows with the orders. A task sums
+    each of its customers on every level, so counting customers is adding up rows.
     """
-    sums = (_rated_orders(t.orders).groupBy("customer_id", "product_id", F.year("order_date").alias("order_year"), "quarter_number")
-            .agg(F.count(F.lit(1)).alias("orders"), F.sum("revenue").alias("revenue"),
-                 F.sum("rating").alias("stars"), F.count("rating").alias("rated")))
-    joined = (sums.join(t.buyers.select("customer_id", "state"), "customer_id")
-              .join(t.vehicles.select("product_id", "vehicle_maker"), "product_id"))
-    level = F.concat_ws(",", *[F.when(F.grouping(c) == 0, F.lit(c)) for c in CUBE_DIMENSIONS])
-    cube = joined.cube(*CUBE_DIMENSIONS).agg(
-        level.alias("level"), F.sum("orders").alias("orders"), _money(F.sum("revenue")).alias("revenue"),
-        F.count_distinct("customer_id").alias("customers"),
-        F.when(F.sum("rated") > 0, F.sum("stars") / F.sum("rated")).alias("avg_rating"))
-    return cube.select(F.when(F.col("level") == "", "total").otherwise(F.col("level")).alias("level"), *CUBE_DIMENSIONS,
-                       "orders", "revenue", "customers", "avg_rating")
+    def totals(orders: F.Column, rated: F.Column) -> list[F.Column]:
+        return [orders.alias("orders"), F.sum("revenue").alias("revenue"), F.sum("stars").alias("stars"), rated.alias("rated")]
+
+    added = totals(F.sum("orders"), F.sum("rated"))
+    by_vehicle = (_rated_orders(t.orders).withColumnRenamed("rating", "stars")
+                  .groupBy("customer_id", "product_id", F.year("order_date").alias("order_year"), "quarter_number")
+                  .agg(*totals(F.count(F.lit(1)), F.count("stars"))))
+    by_maker = (by_vehicle.join(t.vehicles.select("product_id", "vehicle_maker"), "product_id")
+                .groupBy("customer_id", "order_year", "quarter_number", "vehicle_maker").agg(*added))
+    dealt = (by_maker.join(t.buyers.select("customer_id", "state"), "customer_id")
+             .repartition(1 + t.orders.count() // CUBE_TASK_ORDERS, "customer_id"))
+    by_customer = (dealt.select("customer_id", "orders", "revenue", "stars", "rated", F.inline(_cube_levels()))
+                   .groupBy("customer_id", "level", *CUBE_DIMENSIONS).agg(*added))
+    cube = by_customer.groupBy("level", *CUBE_DIMENSIONS).agg(*added, F.count(F.lit(1)).alias("customers"))
+    return cube.select("level", *CUBE_DIMENSIONS, "orders", _money(F.col("revenue")).alias("revenue"), "customers",
+                       F.when(F.col("rated") > 0, F.col("stars") / F.col("rated")).alias("avg_rating"))
 
 
 def sales_cube_job(spark: SparkSession, base_dir: str) -> DataFrame:
