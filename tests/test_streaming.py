@@ -73,3 +73,12 @@ def test_order_stream_writes_a_few_times_its_input(spark, tiny_dir, work_dir):
     assert_same_rows(current, CURRENT_SQL, tiny_dir)
     written = sum(spark.read.parquet(f.path).count() for f in os.scandir(os.path.join(out, "current")))
     assert written < 4 * orders.count()
+
+
+def test_tasks_of_the_order_stream_grow_with_its_rows(spark, tiny_dir, work_dir, monkeypatch):
+    orders = load_table(spark, tiny_dir, "car_orders")
+    monkeypatch.setattr(so, "TASK_ROWS", orders.count() // 4)
+    current = so.LatestRows(spark, work_dir, orders.schema)
+    added = current.add(orders, 0)
+    assert len(added.inputFiles()) >= 4
+    assert_same_rows(current.stored(added, 1), CURRENT_SQL, tiny_dir)
