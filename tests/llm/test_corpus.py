@@ -445,3 +445,17 @@ def test_unspaced_lines_match_brute_force(spark):
     kept = [i for i, own in enumerate(sets) if not any(len(own & s) >= 0.8 * len(own | s) for s in sets[:i])]
     found = line_dedup.remove_repeated_lines(spark.createDataFrame(list(enumerate(lines)), "doc_id long, text string"))
     assert kept == list(range(40)) == sorted(r["doc_id"] for r in found.where("n_removed = 0").collect())
+
+
+def test_shingles_start_at_words_and_cover_long_runs(spark):
+    # Made-up lines: double blanks, tabs, runs of 12 and more characters, and none at all.
+    lines = ["a  b\tcd efghijklmnopq r", "abcdefghijkl mnopqrstuvwxyz", "\u4e2d\u6587" * 9 + " end", " x", ""]
+
+    def expected(line):
+        starts = [m.start() + i for m in re.finditer(r"\S+", line) for i in range(max(1, len(m[0]) - 11))]
+        return {line[i:i + 12] for i in starts}
+    got = spark.createDataFrame(list(enumerate(lines)), "id int, line string").select("id", line_dedup._shingles(F.col("line")).alias("set"))
+    hashes = spark.createDataFrame([(i, s) for i, line in enumerate(lines) for s in expected(line)], "id int, s string")
+    want = hashes.groupBy("id").agg(F.collect_set(F.xxhash64("s")).alias("want"))
+    found = {r["id"]: (set(r["set"]), set(r["want"] or ())) for r in got.join(want, "id", "left").collect()}
+    assert len(found) == 5 and all(a == b for a, b in found.values())

@@ -24,7 +24,7 @@ def _shingles(line: Column) -> Column:
     Chinese sentence, every twelve characters in a row are a shingle too, so each
     character of a line counts.
     """
-    pattern = F.lit(rf"(?s)(?=(.{{1,{SHINGLE_CHARS}}}))(?:\S(?=\S{{{SHINGLE_CHARS}}})|\S+)")
+    pattern = F.lit(rf"(?s)(?=(\S.{{0,{SHINGLE_CHARS - 1}}}+))(?:\S(?=\S{{{SHINGLE_CHARS}}})|\S++)")
     return F.array_distinct(F.transform(F.regexp_extract_all(F.lower(line), pattern, F.lit(1)),
                                         lambda shingle: F.xxhash64(shingle)))
 
@@ -68,8 +68,9 @@ def remove_repeated_lines(documents: DataFrame, doc_id: str = "doc_id", text: st
     as they are. Rows with equal id and text are one document: they get equal
     results. Input columns named n_lines or n_removed are replaced.
     """
-    lines = (documents.select(F.col(doc_id).alias("doc_id"), _document_key(doc_id, text).alias("doc"),
-                              F.posexplode(F.split(F.col(text), "\n")).alias("pos", "line"))
+    # The key is taken before the split, so that a text is hashed once and not for each of its lines.
+    keyed = documents.select(F.col(doc_id).alias("doc_id"), _document_key(doc_id, text).alias("doc"), F.col(text).alias("text"))
+    lines = (keyed.select("doc_id", "doc", F.posexplode(F.split("text", "\n")).alias("pos", "line"))
              .withColumn("line", F.trim("line", F.lit(WHITE_SPACE))).where("line <> ''"))
     item = F.unhex(F.md5("line")).alias("item")
     places = stored(lines.select("doc_id", "doc", "pos", item,
