@@ -299,3 +299,16 @@ def test_model_calls_take_arrow_batches(spark):
     plan = called._jdf.queryExecution().executedPlan().toString()
     assert "MapInArrow" in plan and "MapInPandas" not in plan  # no pandas copy of each batch in every worker
     assert called.first()["error"] is None
+
+
+def test_model_calls_bound_batches_of_long_prompts_by_bytes(spark):
+    df = spark.range(0, 200, 1, 1).select(F.repeat(F.lit("long text "), 5000).alias("prompt"))
+
+    def sizes(batches):
+        import pyarrow as pa
+        for batch in batches:
+            yield pa.RecordBatch.from_pydict({"rows": [batch.num_rows], "bytes": [batch.nbytes]})
+    called = generate(df, "prompt", lambda: lambda prompts, **_: ["ok"] * len(prompts))
+    got = called.mapInArrow(sizes, "rows long, bytes long").collect()
+    assert sum(r["rows"] for r in got) == 200
+    assert max(r["bytes"] for r in got) < 5 << 20  # all prompts together have 10 MB

@@ -4,7 +4,8 @@ The model is given as a *backend*: a picklable, zero-argument factory that
 returns a function from a list of prompts (and generation parameters) to a
 list of completions. Each Python worker builds the model once per partition
 and feeds it Arrow batches of prompts, so the model loads once per task, not
-once per row. A failing call is caught per row and reported in ``error``;
+once per row. Batches are bounded by bytes, so long prompts don't fill a
+worker's memory. A failing call is caught per row and reported in ``error``;
 one bad prompt never fails the job.
 
 Generation is costly and not deterministic, so callers should write the
@@ -20,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from torquelens.session import ship_package
+from torquelens.session import bound_arrow_batches, ship_package
 
 # Sampling defaults for the enrichment stages.
 DEFAULT_PARAMS = {"temperature": 0.1, "top_p": 0.75, "top_k": 40, "repeat_penalty": 1.1,
@@ -67,4 +68,5 @@ def generate(df: DataFrame, prompt_col: str, backend: Backend, params: dict | No
                                              schema.names)
 
     ship_package(df.sparkSession)
+    bound_arrow_batches(df.sparkSession)
     return df.mapInArrow(run, schema)
