@@ -24,7 +24,7 @@ def _shingles(line: Column) -> Column:
     Chinese sentence, every twelve characters in a row are a shingle too, so each
     character of a line counts.
     """
-    pattern = F.lit(rf"(?s)(?=(\S.{{0,{SHINGLE_CHARS - 1}}}+))(?:\S(?=\S{{{SHINGLE_CHARS}}})|\S++)")
+    pattern = F.lit(rf"(?s)(?=(\S.{{0,{SHINGLE_CHARS - 1}}}+))(?:\S{{1,{SHINGLE_CHARS}}}+(?:\s++|\z)|\S)")
     return F.array_distinct(F.transform(F.regexp_extract_all(F.lower(line), pattern, F.lit(1)),
                                         lambda shingle: F.xxhash64(shingle)))
 
