@@ -73,6 +73,7 @@ def test_order_stream_writes_a_few_times_its_input(spark, tiny_dir, work_dir):
     assert_same_rows(current, CURRENT_SQL, tiny_dir)
     written = sum(spark.read.parquet(f.path).count() for f in os.scandir(os.path.join(out, "current")))
     assert written < 4 * orders.count()
+    orders.unpersist()  # else later tests read the cached table
 
 
 def test_tasks_of_the_order_stream_grow_with_its_rows(spark, tiny_dir, work_dir, monkeypatch):
